@@ -50,6 +50,8 @@ def clean_ranked_list(raw: DataFrame) -> DataFrame:
     tconst).
     """
     df = conform_columns(raw, LIST_OUTPUT, {"crawl_id": "bigint"}).where(F.col("crawl_id").isNotNull())
+    # Lists written by this library are typed; raw crawler lists are text.
+    df = df.select("crawl_id", *[F.col(c).cast("string").alias(c) for c in LIST_COLUMNS])
     df = df.withColumn("_id", strip_ws("tconst")).where(F.col("_id").isNotNull() & is_title_id("_id"))
     df = df.withColumn("_rank", parse_long("rank"))
     raw_texts = ("title", "titleType", "year", "runtimeMinutes", "genres", "averageRating", "numVotes", "title_url")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from screenstat.operators import history as hist
 from screenstat.operators import toplist as tl
 from screenstat.plans.market import titles_from
+from screenstat.plans.pages import run_pages_to_ranked_list
+from screenstat.session import output_root
+from screenstat.sources import sinks
 from screenstat.sources.tables import read_crawls, read_lists
 
 
@@ -126,3 +129,69 @@ def list_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.crawl_rank_changes(lists_from(spark, data_dir), read_crawls(spark, data_dir))
+
+
+# -- job ---------------------------------------------------------------------
+
+TOP_LIST_OUTPUTS = (
+    "top_votes_bins", "top_decade_rating", "top_runtime_bins", "top_genre_structure", "core_winner_profile",
+    "core_profile_long", "top_decade_hotspots", "genre_penetration", "strategy_recommendations", "analysis_audit",
+)
+
+
+def top_list_frames(lists: DataFrame, enriched: DataFrame, titles: DataFrame | None) -> dict[str, DataFrame]:
+    """The ten per-crawl summaries of one run, all from this run's frames.
+
+    Without a catalogue (``titles`` None) genre penetration cannot be
+    computed and is left out, as is its strategy finding.
+    """
+    thresholds = tl.winner_thresholds(enriched)
+    flagged = tl.flag_core_winners(enriched, thresholds)
+    profile = tl.core_winner_profile(flagged)
+    runtime = tl.top_runtime_bins(enriched)
+    penetration = tl.genre_penetration(enriched, titles) if titles is not None else None
+    frames = {
+        "top_votes_bins": tl.top_votes_bins(enriched),
+        "top_decade_rating": tl.top_decade_rating(enriched),
+        "top_runtime_bins": runtime,
+        "top_genre_structure": tl.top_genre_structure(enriched),
+        "core_winner_profile": profile,
+        "core_profile_long": tl.core_profile_long(profile),
+        "top_decade_hotspots": tl.top_decade_hotspots(enriched),
+        "strategy_recommendations": tl.strategy_recommendations(enriched, penetration, runtime, thresholds),
+        "analysis_audit": tl.analysis_audit(lists, enriched, thresholds),
+    }
+    if penetration is not None:
+        frames["genre_penetration"] = penetration
+    return frames
+
+
+def run_top_list_analysis(
+    spark: SparkSession, data_dir: str, out_dir: str, force: bool = False, titles_path: str | None = None
+) -> DataFrame:
+    """Stage 2 job: saved pages to raw lists, cleaned, enriched from titles,
+    and the ten per-crawl summaries.
+
+    Writes raw, cleaned and enriched lists and each summary under
+    ``out_dir/top_list``; a summary without rows is still written, as an empty
+    table with its schema, and the analysis audit is also written as JSON.
+    Returns the enriched rows as stored.
+    """
+    base = sinks.output_path(out_dir, "top_list")
+    raw = run_pages_to_ranked_list(spark, data_dir, out_dir, force=force)
+    cleaned_path = sinks.output_path(base, "lists")
+    sinks.write_parquet(tl.clean_ranked_list(raw), cleaned_path, force=force)
+    lists = spark.read.parquet(cleaned_path)
+    titles = spark.read.parquet(titles_path) if titles_path else titles_from(spark, data_dir)
+    enriched_path = sinks.output_path(base, "enriched")
+    sinks.write_parquet(tl.enrich_top_list(lists, titles), enriched_path, force=force)
+    enriched = spark.read.parquet(enriched_path)
+    for name, frame in top_list_frames(lists, enriched, titles).items():
+        sinks.write_parquet(frame, sinks.output_path(base, name), force=force)
+    audit = spark.read.parquet(sinks.output_path(base, "analysis_audit"))
+    sinks.write_json(audit, sinks.output_path(base, "analysis_audit_json"), force=True)
+    return enriched
+
+
+def top_list_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_top_list_analysis(spark, data_dir, output_root(spark, data_dir), force=True)

@@ -52,8 +52,9 @@ class SnapshotTable:
         v = self.current_version() if version is None else version
         return None if v is None else self.spark.read.parquet(self.version_path(v))
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        v = (self.current_version() or 0) + 1
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the next version (or as ``version``, replacing an
+        uncommitted attempt at it) and return its number."""
+        v = (self.current_version() or 0) + 1 if version is None else version
         df.write.mode("overwrite").parquet(self.version_path(v))
         return v
