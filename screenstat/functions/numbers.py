@@ -10,9 +10,9 @@ whatever the ANSI setting of the session.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
 from screenstat.functions.text import col_of, strip_ws
 
@@ -54,3 +54,30 @@ def stable(c: Column | str, places: int = 9) -> Column:
     threshold tests from flipping on noise.
     """
     return F.round(col_of(c), places)
+
+
+def with_numbers(df: DataFrame, columns: dict[str, DataType]) -> DataFrame:
+    """Replace the listed text columns by numbers under the number rule.
+
+    The rule runs as three projections (strip, then decimal, then the typed
+    value) so that each value's regular expressions run once: a column
+    expression repeated inside ``CASE WHEN`` branches would otherwise be
+    evaluated again in every branch.  Other columns pass through unchanged.
+    """
+
+    def stage(frame: DataFrame, fn) -> DataFrame:
+        return frame.select(*[fn(c).alias(c) if c in columns else F.col(c) for c in frame.columns])
+
+    stripped = stage(df, lambda c: strip_ws(F.col(c)))
+    decimal = stage(stripped, lambda c: F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).try_cast("double")))
+
+    def typed(c: str) -> Column:
+        d = F.col(c)
+        to = columns[c]
+        finite = ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
+        if isinstance(to, DoubleType):
+            return F.when(finite, d)
+        lo, hi = _INT_RANGE if isinstance(to, IntegerType) else _LONG_RANGE
+        return F.when(finite & d.between(lo, hi) & ((d % 1) == 0), d.cast(to))
+
+    return stage(decimal, typed)

@@ -11,8 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from screenstat.functions.numbers import parse_decimal, parse_int, parse_long
+from screenstat.functions.numbers import with_numbers
 from screenstat.functions.text import DUMP_NULL_TOKEN, dump_null, strip_ws
 from screenstat.sources.tables import BASICS_COLUMNS, RATINGS_COLUMNS
 
@@ -25,20 +26,14 @@ def clean_basics(raw: DataFrame) -> DataFrame:
 
     No deduplication and no filter on type or adult flag: repeated lines stay.
     """
-    cols = []
-    for c in BASICS_COLUMNS:
-        v = dump_null(c)
-        cols.append((parse_int(v) if c in _BASICS_INT_COLUMNS else v).alias(c))
-    return raw.select(*cols).where(F.col("tconst").isNotNull())
+    text = raw.select(*[dump_null(c).alias(c) for c in BASICS_COLUMNS]).where(F.col("tconst").isNotNull())
+    return with_numbers(text, {c: IntegerType() for c in _BASICS_INT_COLUMNS})
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """Typed rating (double) and vote count (bigint); lines without an id dropped."""
-    return raw.select(
-        dump_null("tconst").alias("tconst"),
-        parse_decimal(dump_null("averageRating")).alias("averageRating"),
-        parse_long(dump_null("numVotes")).alias("numVotes"),
-    ).where(F.col("tconst").isNotNull())
+    text = raw.select(*[dump_null(c).alias(c) for c in RATINGS_COLUMNS]).where(F.col("tconst").isNotNull())
+    return with_numbers(text, {"averageRating": DoubleType(), "numVotes": LongType()})
 
 
 def merge_titles(basics: DataFrame, ratings: DataFrame, how: str = "left") -> DataFrame:

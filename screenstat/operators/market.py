@@ -21,6 +21,7 @@ from screenstat.functions.bins import MARKET_RUNTIME_BINS, MARKET_VOTES_BINS, Bi
 from screenstat.functions.genres import genre_tokens
 from screenstat.functions.numbers import stable
 from screenstat.functions.time import decade_of
+from screenstat.session import checkpointed
 
 HC_THRESHOLD = 1000
 GENRE_SUPPORT = 30
@@ -105,14 +106,16 @@ def market_profile(
     requested dimension comes out of one scan and one aggregate.  Qualifying
     rows outside all bins get a null key; they count towards the dimension's
     input but belong to no bin.  The ``overall`` entry carries every row,
-    rated or not, and the runtime/rating regression moments.
+    rated or not, and the runtime/rating regression moments.  The ``genre``
+    dimension emits one entry per genre token of a rated title, so genre
+    statistics count token rows.
     """
     r, v, y, m = (F.col(c) for c in ("averageRating", "numVotes", "startYear", "runtimeMinutes"))
-    entries = []
 
     def entry(dim: str, key: Column, qualifies: Column) -> Column:
         return F.struct(F.lit(dim).alias("dim"), key.cast("string").alias("key"), qualifies.alias("ok"))
 
+    entries = []
     if "overall" in dims:
         entries.append(entry("overall", F.lit(None), F.lit(True)))
     if "decade" in dims:
@@ -121,9 +124,17 @@ def market_profile(
         entries.append(entry("runtime", runtime_bins.label(m), m.isNotNull() & r.isNotNull()))
     if "votes" in dims:
         entries.append(entry("votes", votes_bins.label(v), v.isNotNull() & r.isNotNull()))
+    all_entries = F.array(*entries)
+    if "genre" in dims:
+        rated = r.isNotNull() & F.col("genres").isNotNull()
+        tokens = F.transform(
+            F.when(rated, genre_tokens("genres")).otherwise(F.array().cast("array<string>")),
+            lambda t: entry("genre", t, F.lit(True)),
+        )
+        all_entries = F.concat(all_entries, tokens) if entries else tokens
     rows = titles.select(
         r, v, m, hc_flag(hc_threshold).alias("hc"),
-        F.explode(F.filter(F.array(*entries), lambda e: e["ok"])).alias("d"),
+        F.explode(F.filter(all_entries, lambda e: e["ok"])).alias("d"),
     ).select("d.dim", "d.key", "averageRating", "numVotes", "runtimeMinutes", "hc")
     hc = F.col("hc")
     r_hc, m_hc = F.when(hc, r), F.when(hc, m)
@@ -136,6 +147,12 @@ def market_profile(
     )
 
 
+def genre_cohorts_from(profile: DataFrame) -> DataFrame:
+    return profile.where(F.col("dim") == "genre").select(
+        F.col("key").alias("genre"), "n_full", "mean_full", "votes_full", "n_hc", "mean_hc", "votes_hc"
+    )
+
+
 def _dense_bins(profile: DataFrame, dim: str, spec: BinSpec, label_name: str) -> DataFrame:
     """All bins of ``spec`` for one dimension, in bin order, when the dimension
     has any qualifying row; nothing otherwise.
@@ -369,12 +386,14 @@ def robustness_summary(
 ) -> DataFrame:
     """Seven stability checks between all titles and the hc cohort.
 
-    Titles are read by two aggregates only: the token-level genre cohorts and
-    the one-pass profile of the other dimensions.  Every metric below is a
-    small aggregate over those results; Spark reuses their shuffles.
+    Titles are read once: one exploded aggregate yields every dimension,
+    genre tokens included, both cohorts at once.  That profile has a row per
+    genre, decade and bin, a few hundred rows whatever the catalogue size,
+    and is checkpointed so the seven metrics below read it instead of
+    rescanning titles.
     """
-    profile = market_profile(titles, hc_threshold=hc_threshold)
-    cohorts = genre_cohorts(titles, hc_threshold)
+    profile = checkpointed(market_profile(titles, DIMENSIONS + ("genre",), hc_threshold=hc_threshold))
+    cohorts = genre_cohorts_from(profile)
     overall = profile.where(F.col("dim") == "overall")
     legs = [
         _metric("overall_mean_rating_diff", overall, F.col("mean_full"), F.col("mean_hc"),

@@ -13,10 +13,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from screenstat.functions.bins import TOP_RUNTIME_BINS, TOP_VOTES_BINS, BinSpec
 from screenstat.functions.genres import genre_tokens, known_genre_tokens
-from screenstat.functions.numbers import parse_decimal, parse_int, parse_long, stable
+from screenstat.functions.numbers import stable, with_numbers
 from screenstat.functions.text import is_title_id, strip_ws
 from screenstat.functions.time import decade_of
 from screenstat.sources.dumps import conform_columns
@@ -53,7 +54,7 @@ def clean_ranked_list(raw: DataFrame) -> DataFrame:
     # Lists written by this library are typed; raw crawler lists are text.
     df = df.select("crawl_id", *[F.col(c).cast("string").alias(c) for c in LIST_COLUMNS])
     df = df.withColumn("_id", strip_ws("tconst")).where(F.col("_id").isNotNull() & is_title_id("_id"))
-    df = df.withColumn("_rank", parse_long("rank"))
+    df = with_numbers(df.withColumn("_rank", F.col("rank")), {"_rank": LongType()})
     raw_texts = ("title", "titleType", "year", "runtimeMinutes", "genres", "averageRating", "numVotes", "title_url")
     order_fields = _nulls_last(F.col("_rank"))
     for c in raw_texts:
@@ -66,18 +67,9 @@ def clean_ranked_list(raw: DataFrame) -> DataFrame:
         F.col("_best._o1").alias("_rank"),
         *[F.col(f"_best._o{3 + 2 * i}").alias(c) for i, c in enumerate(raw_texts)],
     )
-    typed = flat.select(
-        "crawl_id",
-        "_rank",
-        "tconst",
-        F.coalesce(strip_ws("title"), F.lit("")).alias("title"),
-        "titleType",
-        parse_int("year").alias("year"),
-        parse_int("runtimeMinutes").alias("runtimeMinutes"),
-        "genres",
-        parse_decimal("averageRating").alias("averageRating"),
-        parse_long("numVotes").alias("numVotes"),
-        "title_url",
+    typed = with_numbers(
+        flat.withColumn("title", F.coalesce(strip_ws("title"), F.lit(""))),
+        {"year": IntegerType(), "runtimeMinutes": IntegerType(), "averageRating": DoubleType(), "numVotes": LongType()},
     )
     w = Window.partitionBy("crawl_id").orderBy(F.col("_rank").asc_nulls_last(), "tconst")
     return typed.withColumn("rank", F.row_number().over(w).cast("bigint")).select(*LIST_OUTPUT)

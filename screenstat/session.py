@@ -57,3 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(d)
     return d
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, lineage cut.
+
+    Used for small intermediate results that several branches of one plan
+    read, so the large input behind them is scanned once; a lost executor
+    re-reads the checkpoint instead of recomputing from the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
