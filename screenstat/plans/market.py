@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from screenstat.operators import catalogue as cat
 from screenstat.operators import market as mk
+from screenstat.operators import models
 from screenstat.session import output_root
 from screenstat.sources import sinks
 from screenstat.sources.dumps import preview_rows
@@ -234,3 +235,10 @@ def clean_merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_market_analysis(spark, data_dir, output_root(spark, data_dir), force=True)
+
+
+def title_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Market segments: rated titles clustered by genre mix, runtime, decade
+    and rating (k-means), described by size, means and distinctive genres."""
+    assigned, _ = models.title_segments(titles_from(spark, data_dir), k=k)
+    return models.describe_segments(assigned)

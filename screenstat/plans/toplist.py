@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screenstat.operators import history as hist
+from screenstat.operators import models
 from screenstat.operators import toplist as tl
 from screenstat.plans.market import titles_from
 from screenstat.plans.pages import run_pages_to_ranked_list
@@ -195,3 +196,14 @@ def run_top_list_analysis(
 
 def top_list_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_top_list_analysis(spark, data_dir, output_root(spark, data_dir), force=True)
+
+
+def core_winner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue traits that predict core-winner status, applied to every title.
+
+    A logistic regression is trained on the titles of all cleaned lists (label:
+    core winner in some crawl) and scores every catalogue title.
+    """
+    titles = titles_from(spark, data_dir)
+    flagged = tl.flag_core_winners(tl.enrich_top_list(lists_from(spark, data_dir), titles))
+    return models.core_winner_classifier(titles, flagged)
