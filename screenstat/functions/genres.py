@@ -10,6 +10,11 @@ from screenstat.functions.text import col_of, strip_ws
 UNKNOWN_GENRE = "Unknown"
 
 
+# Fields are split on a single comma: Spark splits single-character patterns
+# without a regular expression, while the per-token strip reuses one compiled
+# pattern.  (A whitespace-tolerant split pattern would be recompiled per row.)
+
+
 def genre_tokens(c: Column | str) -> Column:
     """Stripped, non-empty tokens, in order, repeats and ``Unknown`` kept.
 

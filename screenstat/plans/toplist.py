@@ -13,7 +13,7 @@ from screenstat.operators import models
 from screenstat.operators import toplist as tl
 from screenstat.plans.market import titles_from
 from screenstat.plans.pages import run_pages_to_ranked_list
-from screenstat.session import output_root
+from screenstat.session import checkpointed, output_root
 from screenstat.sources import sinks
 from screenstat.sources.tables import read_crawls, read_lists
 
@@ -22,8 +22,11 @@ def lists_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.clean_ranked_list(read_lists(spark, data_dir))
 
 
-def enriched_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.enrich_top_list(lists_from(spark, data_dir), titles_from(spark, data_dir))
+def enriched_from(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
+    """Enriched lists; ``shared`` checkpoints them for queries whose branches
+    all read them, so the catalogue behind them is scanned once."""
+    enriched = tl.enrich_top_list(lists_from(spark, data_dir), titles_from(spark, data_dir))
+    return checkpointed(enriched) if shared else enriched
 
 
 def clean_ranked_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def enrich_top_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_votes_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.top_votes_bins(enriched_from(spark, data_dir))
+    return tl.top_votes_bins(enriched_from(spark, data_dir, shared=True))
 
 
 def top_decade_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def top_decade_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_runtime_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.top_runtime_bins(enriched_from(spark, data_dir))
+    return tl.top_runtime_bins(enriched_from(spark, data_dir, shared=True))
 
 
 def top_genre_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +71,11 @@ def approx_winner_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_core_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.flag_core_winners(enriched_from(spark, data_dir))
+    return tl.flag_core_winners(enriched_from(spark, data_dir, shared=True))
 
 
 def core_winner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.core_winner_profile(tl.flag_core_winners(enriched_from(spark, data_dir)))
+    return tl.core_winner_profile(tl.flag_core_winners(enriched_from(spark, data_dir, shared=True)))
 
 
 def core_profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +87,11 @@ def top_decade_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.genre_penetration(enriched_from(spark, data_dir), titles_from(spark, data_dir))
+    return tl.genre_penetration(enriched_from(spark, data_dir, shared=True), titles_from(spark, data_dir))
 
 
 def strategy_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_from(spark, data_dir)
+    enriched = enriched_from(spark, data_dir, shared=True)
     titles = titles_from(spark, data_dir)
     return tl.strategy_recommendations(
         enriched,
@@ -99,8 +102,8 @@ def strategy_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    lists = lists_from(spark, data_dir)
-    enriched = tl.enrich_top_list(lists, titles_from(spark, data_dir))
+    lists = checkpointed(lists_from(spark, data_dir))
+    enriched = checkpointed(tl.enrich_top_list(lists, titles_from(spark, data_dir)))
     return tl.analysis_audit(lists, enriched, tl.winner_thresholds(enriched))
 
 
