@@ -186,6 +186,7 @@ def run_top_list_analysis(
     cleaned_path = sinks.output_path(base, "lists")
     sinks.write_parquet(tl.clean_ranked_list(raw), cleaned_path, force=force)
     lists = spark.read.parquet(cleaned_path)
+    sinks.write_json(tl.cleaning_audit(raw, lists), sinks.output_path(base, "cleaning_summary"), force=True)
     titles = spark.read.parquet(titles_path) if titles_path else titles_from(spark, data_dir)
     enriched_path = sinks.output_path(base, "enriched")
     sinks.write_parquet(tl.enrich_top_list(lists, titles), enriched_path, force=force)

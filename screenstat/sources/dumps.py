@@ -55,6 +55,8 @@ def read_csv_list(spark: SparkSession, path: str, columns=None) -> DataFrame:
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
+        # No field value means null: empty fields, quoted or not, stay "".
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
     )
@@ -69,3 +71,21 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 def dump_to_parquet(df: DataFrame, path: str, mode: str = "ignore") -> None:
     """Store a dump once in a splittable columnar form."""
     df.write.mode(mode).parquet(path)
+
+
+def read_saved_pages(spark: SparkSession, folder: str, crawl_id: int | None = None) -> DataFrame:
+    """Saved JSON responses, one file per page, as rows of ``api_pages``.
+
+    Each file is read whole; the page number is the last run of digits in
+    the file name (``page_0003.json`` is page 3) and the fetch time is the
+    file's modification time.  Files are read in parallel, one row each.
+    """
+    df = spark.read.option("wholetext", True).text(folder)
+    name = F.col("_metadata.file_name")
+    return df.select(
+        F.lit(crawl_id).cast("bigint").alias("crawl_id"),
+        F.regexp_extract(name, r"([0-9]+)[^0-9]*$", 1).cast("int").alias("page_no"),
+        F.lit(None).cast("string").alias("request_after"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("payload"),
+    )
