@@ -140,18 +140,18 @@ def usable_pages(info: DataFrame) -> DataFrame:
     """Each crawl's pages from the first through the first terminal one.
 
     Terminal: no valid items, else no end cursor, else has-next false (a null
-    flag continues).  The per-crawl window runs over page summaries only.
+    flag continues).  The first terminal page per crawl is a grouped ``min``
+    (combined map-side), joined back to the page summaries.
     """
     reason = (
         F.when(F.col("valid_items") == 0, F.lit("no_items"))
         .when(F.col("end_cursor").isNull(), F.lit("no_cursor"))
         .when(F.col("has_next_page") == F.lit(False), F.lit("no_next_page"))
     )
-    w = Window.partitionBy("crawl_id")
-    p = info.withColumn("_reason", reason).withColumn(
-        "_stop", F.min(F.when(F.col("_reason").isNotNull(), F.col("page_no"))).over(w)
-    )
-    used = p.where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop")))
+    p = info.withColumn("_reason", reason)
+    stops = p.groupBy("crawl_id").agg(F.min(F.when(F.col("_reason").isNotNull(), F.col("page_no"))).alias("_stop"))
+    j = p.join(stops, "crawl_id")
+    used = j.where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop")))
     return used.select(
         "crawl_id", "page_no",
         F.when(F.col("page_no") == F.col("_stop"), F.col("_reason")).alias("stop_reason"),
@@ -164,8 +164,11 @@ def first_appearances(items: DataFrame, used: DataFrame, crawls: DataFrame) -> D
     (page_no, edge_pos) order, with ``kept`` marking the first title_limit.
 
     The per-title choice is a map-side-combined ``min`` over a struct holding
-    the first appearance's fields; the numbering window is per crawl and sees
-    one row per distinct title of that crawl.
+    the first appearance's fields.  Numbering stops at the largest title
+    limit of any crawl: that cap is a constant, so Spark keeps only that many
+    rows per crawl in each task before the shuffle (a partial group limit),
+    and a crawl with very many pages never gathers all its titles in one
+    task.  A crawl without a stated limit is numbered in full.
     """
     on_used = items.join(used.select("crawl_id", "page_no"), ["crawl_id", "page_no"], "left_semi")
     fields = [F.col(c) for c in ITEM_FIELDS if c != "tconst"]
@@ -177,10 +180,25 @@ def first_appearances(items: DataFrame, used: DataFrame, crawls: DataFrame) -> D
     w = Window.partitionBy("crawl_id").orderBy("page_no", "edge_pos")
     numbered = flat.withColumn("_n", F.row_number().over(w))
     limits = crawls.select("crawl_id", "title_limit")
+    cap = _largest_limit(limits, flat)
+    if cap is not None:
+        numbered = numbered.where(F.col("_n") <= F.lit(cap))
     j = numbered.join(limits, "crawl_id", "left")
     return j.withColumn("kept", F.col("title_limit").isNull() | (F.col("_n") <= F.col("title_limit")))
 
 
+def _largest_limit(limits: DataFrame, firsts: DataFrame) -> int | None:
+    """The largest title limit, or None when some crawl with pages has none.
+
+    One scalar from the crawl table (one row per crawl) reaches the driver.
+    """
+    row = limits.agg(F.max("title_limit").alias("m"), F.count_if(F.col("title_limit").isNull()).alias("z")).first()
+    if row is None or row.m is None or row.z:
+        return None
+    unlimited = firsts.select("crawl_id").distinct().join(limits, "crawl_id", "left_anti").limit(1).count()
+    return None if unlimited else int(row.m)
+
+
 def pages_to_ranked_list(items: DataFrame, used: DataFrame, crawls: DataFrame,
                          url_base: str = "https://titles.example.org/title/") -> DataFrame:
     """Each crawl's raw ranked list: first appearances over the used pages,
