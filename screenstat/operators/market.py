@@ -153,37 +153,37 @@ def genre_cohorts_from(profile: DataFrame) -> DataFrame:
     )
 
 
+_STATS = ("n_full", "mean_full", "votes_full", "n_hc", "mean_hc", "votes_hc")
+
+
 def _dense_bins(profile: DataFrame, dim: str, spec: BinSpec, label_name: str) -> DataFrame:
-    """All bins of ``spec`` for one dimension, in bin order, when the dimension
-    has any qualifying row; nothing otherwise.
+    """All bins of ``spec`` for one dimension, in bin order, with the
+    dimension's qualifying-row totals.
 
-    The profile of one dimension holds at most one row per bin plus one for
-    out-of-range values, so the densifying join and the window below work on
-    a handful of rows whatever the size of the titles table.
+    One conditional aggregate over the dimension's profile rows (at most one
+    per bin plus one for out-of-range values) yields a single row, which is
+    unpivoted into the bins: no join, one small exchange.  A dimension without
+    profile rows gives null totals.
     """
     stats = profile.where(F.col("dim") == dim)
-    totals = stats.groupBy("dim").agg(
-        F.sum("n_full").alias("input_full"), F.sum("n_hc").alias("input_hc")
-    )
-    labels = totals.select(
-        "dim", "input_full", "input_hc", F.posexplode(spec.all_labels()).alias("bin_pos", label_name)
-    )
-    binned = stats.where(F.col("key").isNotNull()).select(
-        F.col("key").alias("_bin_key"),
-        *[c for c in ("n_full", "mean_full", "votes_full", "n_hc", "mean_hc", "votes_hc")],
-    )
-    out = labels.join(F.broadcast(binned), F.col(label_name) == F.col("_bin_key"), "left")
-    return out.select(
-        label_name,
-        "bin_pos",
-        "input_full",
-        "input_hc",
-        F.coalesce("n_full", F.lit(0)).cast("bigint").alias("n_full"),
-        "mean_full",
-        "votes_full",
-        F.coalesce("n_hc", F.lit(0)).cast("bigint").alias("n_hc"),
-        "mean_hc",
-        "votes_hc",
+    aggs = [F.sum("n_full").alias("input_full"), F.sum("n_hc").alias("input_hc")]
+    for i, label in enumerate(spec.labels):
+        here = F.col("key") == label
+        aggs += [F.max(F.when(here, F.col(c))).alias(f"{c}_{i}") for c in _STATS]
+    one = stats.agg(*aggs)
+    bins = [
+        F.struct(
+            F.lit(label).alias(label_name),
+            F.lit(i).alias("bin_pos"),
+            *[F.col(f"{c}_{i}").alias(c) for c in _STATS],
+        )
+        for i, label in enumerate(spec.labels)
+    ]
+    rows = one.select("input_full", "input_hc", F.inline(F.array(*bins)))
+    return rows.select(
+        label_name, "bin_pos", "input_full", "input_hc",
+        F.coalesce("n_full", F.lit(0)).cast("bigint").alias("n_full"), "mean_full", "votes_full",
+        F.coalesce("n_hc", F.lit(0)).cast("bigint").alias("n_hc"), "mean_hc", "votes_hc",
     )
 
 
@@ -368,13 +368,6 @@ def _metric(name: str, df: DataFrame, full: Column, hc: Column, diff: Column, th
     )
 
 
-def _means_metric(name: str, compared: DataFrame, threshold: float) -> DataFrame:
-    agg = compared.agg(
-        F.avg("mean_rating_full").alias("f"), F.avg("mean_rating_hc").alias("h"), F.avg("abs_diff").alias("d")
-    )
-    return _metric(name, agg, F.col("f"), F.col("h"), F.col("d"), threshold)
-
-
 def robustness_summary(
     titles: DataFrame,
     hc_threshold: int = HC_THRESHOLD,
@@ -389,27 +382,60 @@ def robustness_summary(
     Titles are read once: one exploded aggregate yields every dimension,
     genre tokens included, both cohorts at once.  That profile has a row per
     genre, decade and bin, a few hundred rows whatever the catalogue size,
-    and is checkpointed so the seven metrics below read it instead of
-    rescanning titles.
+    and is checkpointed so the metrics below read it instead of rescanning
+    titles.  The four mean-gap metrics come from one aggregate over the
+    stacked comparisons; each averages its own non-null values.
     """
     profile = checkpointed(market_profile(titles, DIMENSIONS + ("genre",), hc_threshold=hc_threshold))
     cohorts = genre_cohorts_from(profile)
-    overall = profile.where(F.col("dim") == "overall")
-    legs = [
-        _metric("overall_mean_rating_diff", overall, F.col("mean_full"), F.col("mean_hc"),
-                _gap("mean_full", "mean_hc"), rating_gap),
-        _means_metric("genre_mean_abs_diff", compare_genres_from(cohorts, min_genre_titles), rating_gap),
-        _means_metric("decade_mean_abs_diff", _compare_decades_from(profile), rating_gap),
-        _means_metric("runtime_bin_mean_abs_diff",
-                      _compare_bins_from(profile, "runtime", MARKET_RUNTIME_BINS, "runtime_bin"), rating_gap),
-        _means_metric("votes_bin_mean_abs_diff",
-                      _compare_bins_from(profile, "votes", MARKET_VOTES_BINS, "votes_bin"), votes_bin_gap),
-        _metric("runtime_rating_corr_diff", overall, F.col("corr_full"), F.col("corr_hc"),
-                _gap("corr_full", "corr_hc"), corr_gap),
-        _metric("genre_top10_rank_shift_max", max_rank_shift_from(cohorts, min_genre_titles),
-                F.lit(0.0), F.lit(0.0), F.col("max_shift"), rank_shift_gap),
+    compared = [
+        ("genre_mean_abs_diff", compare_genres_from(cohorts, min_genre_titles), rating_gap),
+        ("decade_mean_abs_diff", _compare_decades_from(profile), rating_gap),
+        ("runtime_bin_mean_abs_diff",
+         _compare_bins_from(profile, "runtime", MARKET_RUNTIME_BINS, "runtime_bin"), rating_gap),
+        ("votes_bin_mean_abs_diff",
+         _compare_bins_from(profile, "votes", MARKET_VOTES_BINS, "votes_bin"), votes_bin_gap),
     ]
-    out = reduce(DataFrame.unionByName, legs)
+    stacked = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("_m"), "mean_rating_full", "mean_rating_hc", "abs_diff") for name, df, _ in compared
+    ])
+    aggs = []
+    for i, (name, _, _) in enumerate(compared):
+        mine = F.col("_m") == name
+        aggs += [
+            F.avg(F.when(mine, F.col("mean_rating_full"))).alias(f"f{i}"),
+            F.avg(F.when(mine, F.col("mean_rating_hc"))).alias(f"h{i}"),
+            F.avg(F.when(mine, F.col("abs_diff"))).alias(f"d{i}"),
+        ]
+    means = stacked.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(
+            F.lit(name).alias("metric"),
+            F.col(f"f{i}").cast("double").alias("full_value"),
+            F.col(f"h{i}").cast("double").alias("hc_value"),
+            F.col(f"d{i}").cast("double").alias("abs_diff"),
+            F.lit(float(t)).alias("threshold"),
+        )
+        for i, (name, _, t) in enumerate(compared)
+    ])))
+    overall = profile.where(F.col("dim") == "overall").select(F.inline(F.array(
+        F.struct(
+            F.lit("overall_mean_rating_diff").alias("metric"),
+            F.col("mean_full").cast("double").alias("full_value"),
+            F.col("mean_hc").cast("double").alias("hc_value"),
+            _gap("mean_full", "mean_hc").cast("double").alias("abs_diff"),
+            F.lit(float(rating_gap)).alias("threshold"),
+        ),
+        F.struct(
+            F.lit("runtime_rating_corr_diff").alias("metric"),
+            F.col("corr_full").cast("double").alias("full_value"),
+            F.col("corr_hc").cast("double").alias("hc_value"),
+            _gap("corr_full", "corr_hc").cast("double").alias("abs_diff"),
+            F.lit(float(corr_gap)).alias("threshold"),
+        ),
+    )))
+    shift = _metric("genre_top10_rank_shift_max", max_rank_shift_from(cohorts, min_genre_titles),
+                    F.lit(0.0), F.lit(0.0), F.col("max_shift"), rank_shift_gap)
+    out = overall.unionByName(means).unionByName(shift)
     flag = F.coalesce(stable("abs_diff") > F.col("threshold"), F.lit(False))
     return out.withColumn("changed_flag", flag)
 
