@@ -140,18 +140,49 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.select("tconst", "averageRating", "numVotes", "observed_at")
 
 
+def open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Days still open in the velocity query's window state, with their
+    partial values, read from the checkpoint with Spark's state data source.
+
+    The per-observation operator holds observations of days not yet passed
+    on; the per-day operator holds partial day aggregates.  Both are folded
+    into (title, day) rows.
+    """
+    path = os.path.join(checkpoint, "vote_velocity")
+    parts = []
+    for op in (0, 1):
+        st = spark.read.format("statestore").option("operatorId", op).load(path)
+        if "observed_at" in st.schema["key"].dataType.fieldNames():
+            parts.append(st.select(
+                F.col("key.window.start").alias("start"), F.col("key.tconst").alias("tconst"),
+                F.lit(1).cast("bigint").alias("n"), F.col("value.min").alias("lo"), F.col("value.max").alias("hi"),
+            ))
+        else:
+            parts.append(st.select(
+                F.col("key.window.start").alias("start"), F.col("key.tconst").alias("tconst"),
+                F.col("value.count").alias("n"), F.col("value.min").alias("lo"), F.col("value.max").alias("hi"),
+            ))
+    both = parts[0].unionByName(parts[1])
+    per_day = both.groupBy("start", "tconst").agg(
+        F.sum("n").alias("observations"), F.min("lo").alias("min_votes"), F.max("hi").alias("max_votes")
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("start")) / F.lit(86_400_000_000)).cast("int"))
+    return per_day.select(
+        "tconst", day.alias("day"), F.col("observations").cast("bigint").alias("observations"),
+        "min_votes", "max_votes", (F.col("max_votes") - F.col("min_votes")).alias("votes_gained"),
+    )
+
+
 def stream_vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the whole feed as a stream and return the daily velocity.
 
-    Days whose allowance has not passed by the end of the input are still
-    open in the stream's window state; they are reported from a batch read of
-    the same on-time rows, so the result is the whole-table result.
+    Days emitted by the stream are final.  Days whose allowance has not passed
+    by the end of the input are still open in the stream's window state; they
+    are read from that state, so the result covers the whole table.
     """
     out, cp = _run_dirs(spark, data_dir, "vote_velocity")
     qv, ql = run_vote_velocity(spark, table_glob(data_dir, "rating_feed"), out, cp)
     qv.awaitTermination()
     ql.awaitTermination()
     emitted = spark.read.schema(VELOCITY_SCHEMA).parquet(os.path.join(out, "vote_velocity")).select(*VELOCITY_COLUMNS)
-    batch = fd.vote_velocity(spark.read.schema(RAW_SCHEMAS["rating_feed"]).parquet(table_path(data_dir, "rating_feed")))
-    still_open = batch.join(emitted.select("tconst", "day"), ["tconst", "day"], "left_anti")
-    return emitted.unionByName(still_open.select(*VELOCITY_COLUMNS))
+    return emitted.unionByName(open_days(spark, cp).select(*VELOCITY_COLUMNS))

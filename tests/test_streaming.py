@@ -69,6 +69,8 @@ def test_vote_velocity_across_batches_and_restart(spark, sf001, run_dir):
     assert emitted.count() > 0
     assert emitted.exceptAll(batch).count() == 0  # every emitted day is final and right
     assert emitted.groupBy("tconst", "day").count().where("count > 1").count() == 0
+    whole = emitted.unionByName(sfeed.open_days(spark, cp).select(*emitted.columns))
+    assert whole.exceptAll(batch).count() == 0 and batch.exceptAll(whole).count() == 0
     late = spark.read.parquet(os.path.join(out, "late_feed_rows"))
     want_late = fd.late_feed_rows(feed)
     assert late.exceptAll(want_late).count() == 0 and want_late.exceptAll(late).count() == 0
