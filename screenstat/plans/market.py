@@ -193,12 +193,6 @@ def build_titles(
     return path
 
 
-MARKET_OUTPUTS = (
-    "genre_summary", "decade_summary", "runtime_bin_summary", "votes_bin_summary",
-    "decade_top_genre_by_count", "decade_top_genre_by_rating", "subset_comparison",
-)
-
-
 def run_market_analysis(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
     """Stage 1: titles, the seven market summaries and the robustness table.
 

@@ -137,12 +137,6 @@ def crawl_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- job ---------------------------------------------------------------------
 
-TOP_LIST_OUTPUTS = (
-    "top_votes_bins", "top_decade_rating", "top_runtime_bins", "top_genre_structure", "core_winner_profile",
-    "core_profile_long", "top_decade_hotspots", "genre_penetration", "strategy_recommendations", "analysis_audit",
-)
-
-
 def top_list_frames(lists: DataFrame, enriched: DataFrame, titles: DataFrame | None) -> dict[str, DataFrame]:
     """The ten per-crawl summaries of one run, all from this run's frames.
 
