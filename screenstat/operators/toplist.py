@@ -298,7 +298,11 @@ def top_decade_hotspots(enriched: DataFrame) -> DataFrame:
 
 
 def catalogue_genre_titles(titles: DataFrame) -> DataFrame:
-    """Distinct catalogue titles per known genre token, rated or not."""
+    """Distinct catalogue titles per known genre token, rated or not.
+
+    Only (tconst, genres) is read, so the cleaned catalogue lines serve as
+    well as the titles table and spare the ratings join.
+    """
     rows = titles.select("tconst", F.explode(known_genre_tokens("genres")).alias("genre"))
     return rows.groupBy("genre").agg(F.count_distinct("tconst").alias("full_count"))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenstat.operators import catalogue as cat
 from screenstat.operators import history as hist
 from screenstat.operators import models
 from screenstat.operators import toplist as tl
@@ -15,13 +16,19 @@ from screenstat.plans.market import titles_from
 from screenstat.plans.pages import run_pages_to_ranked_list
 from screenstat.session import checkpointed, output_root
 from screenstat.sources import sinks
-from screenstat.sources.tables import read_crawls, read_lists
+from screenstat.sources.tables import read_basics, read_crawls, read_lists
 
 
 def lists_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.clean_ranked_list(read_lists(spark, data_dir))
 
 
+def catalogue_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned catalogue lines: the (tconst, genres) pairs of titles without
+    the ratings join, which adds no pair and drops none."""
+    return cat.clean_basics(read_basics(spark, data_dir))
+
+
 def enriched_from(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
     """Enriched lists; ``shared`` checkpoints them for queries whose branches
     all read them, so the catalogue behind them is scanned once."""
@@ -87,15 +94,14 @@ def top_decade_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.genre_penetration(enriched_from(spark, data_dir, shared=True), titles_from(spark, data_dir))
+    return tl.genre_penetration(enriched_from(spark, data_dir, shared=True), catalogue_from(spark, data_dir))
 
 
 def strategy_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enriched_from(spark, data_dir, shared=True)
-    titles = titles_from(spark, data_dir)
     return tl.strategy_recommendations(
         enriched,
-        tl.genre_penetration(enriched, titles),
+        tl.genre_penetration(enriched, catalogue_from(spark, data_dir)),
         tl.top_runtime_bins(enriched),
         tl.winner_thresholds(enriched),
     )
