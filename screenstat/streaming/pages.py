@@ -65,25 +65,33 @@ class PageStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
-    def winners(self, upto_batch: int | None = None) -> DataFrame | None:
+    def winners(self, upto_batch: int | None = None, crawls: DataFrame | None = None) -> DataFrame | None:
         """The resolved version of every page: latest fetched_at, then greatest
-        payload; an identical copy stored again resolves to its first batch."""
+        payload; an identical copy stored again resolves to its first batch.
+
+        ``crawls`` (a frame of crawl ids) restricts the resolution to those
+        crawls before anything is shuffled.
+        """
         pages = self._read("pages", PAGE_SCHEMA)
         if pages is None:
             return None
         if upto_batch is not None:
             pages = pages.where(F.col("batch_id") <= upto_batch)
+        if crawls is not None:
+            pages = pages.join(crawls, "crawl_id", "left_semi")
         best = pages.groupBy("crawl_id", "page_no").agg(
             F.max(F.struct("fetched_at", "payload", "request_after", (-F.col("batch_id")).alias("_b"))).alias("_w")
         )
         return best.select("crawl_id", "page_no", (-F.col("_w._b")).alias("batch_id"))
 
-    def parsed(self, upto_batch: int | None = None) -> DataFrame | None:
-        """Parsed rows of the resolved page versions."""
-        win = self.winners(upto_batch)
+    def parsed(self, upto_batch: int | None = None, crawls: DataFrame | None = None) -> DataFrame | None:
+        """Parsed rows of the resolved page versions (of ``crawls`` when given)."""
+        win = self.winners(upto_batch, crawls)
         rows = self._read("parsed")
         if win is None or rows is None:
             return None
+        if crawls is not None:
+            rows = rows.join(crawls, "crawl_id", "left_semi")
         return rows.join(win, ["crawl_id", "page_no", "batch_id"], "left_semi").drop("batch_id")
 
     def raw_pages(self) -> DataFrame | None:
@@ -161,7 +169,7 @@ def run_ranked_lists(spark: SparkSession, source: str, out_dir: str, checkpoint:
         touched = spark.read.parquet(store._path("pages", batch_id)).select("crawl_id").distinct()
         earlier = _emitted_before(spark, lists_root, batch_id)
         pending = touched if earlier is None else touched.join(earlier, "crawl_id", "left_anti")
-        parsed = store.parsed(upto_batch=batch_id).join(pending, "crawl_id", "left_semi")
+        parsed = store.parsed(upto_batch=batch_id, crawls=pending)
         lists, status = completed_lists(parsed, crawls)
         lists.write.mode("overwrite").parquet(os.path.join(lists_root, f"batch_id={batch_id}"))
         status.write.mode("overwrite").parquet(os.path.join(out_dir, "status", f"batch_id={batch_id}"))
