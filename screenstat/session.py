@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +61,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df):
-    """``df`` written to the shared checkpoint folder, lineage cut.
+    """``df`` written once as a Parquet table in the shared checkpoint folder
+    and read back, so its lineage is cut.
 
     Used for small intermediate results that several branches of one plan
-    read, so the large input behind them is scanned once; a lost executor
-    re-reads the checkpoint instead of recomputing from the source.
+    read, so the large input behind them is scanned once.  A written table is
+    computed once (``DataFrame.checkpoint`` on an uncached plan computes it
+    twice) and is read back column-wise; a lost executor re-reads it instead
+    of recomputing from the source.  Each call writes a new folder.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "screenstat-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
