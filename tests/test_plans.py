@@ -56,3 +56,12 @@ def test_monthly_ranking_is_a_partial_top_k(spark, sf001):
 def test_enrichment_reads_only_listed_titles(spark, sf001):
     plan = plan_of(pt.enrich_top_list(spark, sf001))
     assert "LeftSemi" in plan
+
+
+def test_market_profile_scans_each_dump_once(spark, sf001):
+    from screenstat.operators import market as mk
+
+    titles = pm.titles_from(spark, sf001)
+    plan = plan_of(mk.market_profile(titles, mk.DIMENSIONS + ("genre",)))
+    assert plan.count("title_basics.parquet") == 1
+    assert plan.count("title_ratings.parquet") == 1
