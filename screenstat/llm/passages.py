@@ -59,7 +59,7 @@ def _windows(batch: pa.RecordBatch, short: int, long: int):
     short windows in it."""
     data, offsets = ta.text_bytes(batch.column("text"))
     starts, _, firsts = ta.word_spans(data, offsets)
-    codes = ta.word_codes(data, starts)
+    codes = ta.run_codes(data, starts)
     at = np.flatnonzero(ta.inside_one(firsts, long, len(codes)))
     docs = np.repeat(batch.column("doc_id").to_numpy(), np.diff(firsts))[at]
     return docs, at, ta.sliding(ta.window_codes(codes, short), long - short + 1, np.minimum)[at], codes
@@ -103,7 +103,7 @@ def _without(table: pa.Table, known: pa.Table, length: int) -> pa.Table:
         gone = np.zeros(len(starts), bool)
         if len(known_docs):
             at = np.flatnonzero(ta.inside_one(firsts, length, len(starts)))
-            codes = ta.window_codes(ta.word_codes(data, starts), length)[at]
+            codes = ta.window_codes(ta.run_codes(data, starts), length)[at]
             hit = exchange.held(np.repeat(ids, np.diff(firsts))[at], codes, known_docs, known_codes)
             gone = ta.covered(at[hit], length, len(starts))
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[firsts])

@@ -69,15 +69,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of each word."""
+def run_codes(data: np.ndarray, starts: np.ndarray, codes: np.ndarray = _WORD_CODES) -> np.ndarray:
+    """A 64-bit fingerprint of each run of bytes, from its start to the next
+    one's.  Bytes whose code is 0 end a run and don't count."""
     if not len(starts):
         return np.zeros(0, U64)
     widths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, widths)
     powers = np.cumprod(np.full(int(widths.max()) + 1, _BASE, U64))
-    codes = _WORD_CODES[data[starts[0] :]] * powers[place]
-    return mixed(np.add.reduceat(codes, starts - starts[0]))
+    return mixed(np.add.reduceat(codes[data[starts[0] :]] * powers[place], starts - starts[0]))
 
 
 def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
