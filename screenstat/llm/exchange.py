@@ -26,13 +26,18 @@ HOME_ROWS = pa.schema([("home", pa.int32()), ("docs", pa.binary()), ("codes", pa
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets grow with the shuffle partitions set for the input's size."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets grow with the shuffle partitions set for the input's size.
+
+    An even number.  Texts have half as many homes, because every home may
+    send a row to every bucket.
+    """
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def home_of(docs: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket in which a document meets its answers (as in ``meeting``)."""
-    return (docs % buckets + docs // buckets) % buckets
+    """The home in which a document meets its answers (as in ``meeting``)."""
+    homes = buckets // 2
+    return (docs % homes + docs // homes) % homes
 
 
 def text_rows(documents: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def text_rows(documents: DataFrame) -> DataFrame:
 
 def meeting(documents: DataFrame, answered: DataFrame, work, schema: str) -> DataFrame:
     """``work(documents, answers)`` on the texts and answers of each home bucket."""
-    n = bucket_count(documents.sparkSession)
+    n = bucket_count(documents.sparkSession) // 2
     home = F.expr(f"cast(pmod(pmod(doc_id, {n}) + (doc_id - pmod(doc_id, {n})) div {n}, {n}) as int)")
     texts = text_rows(documents).withColumn("home", home)
     return texts.groupBy("home").cogroup(answered.groupBy("home")).applyInArrow(lambda docs, known: work(docs, known), schema)
