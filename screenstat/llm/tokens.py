@@ -32,7 +32,9 @@ BLOCKS = "part int, before long, n_tokens long, docs array<long>, sizes array<lo
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 _BLOCKS = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("levels", pa.list_(_LEVEL))])
 STRETCH = 64  # bytes of a bitmap between two entries of its directory
-_CLOSING = np.isin(np.arange(256), list(b".,:;!?"))
+# Marks that start a token of their own after a letter: all but the apostrophe of
+# contractions and the bar inside special tokens.
+_MARKS = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"))
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -44,7 +46,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     an id are written one after the other.  Other columns are ignored.
     """
     rows = exchange.text_rows(documents)
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Larger parts have more words in common, and each distinct word is encoded once in a part.
+    parts = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(partial(_blocks, tokenizer=Path(tokenizer_file).read_text(encoding="utf-8"), end_id=end_id), BLOCKS).write.parquet(path)
 
@@ -68,6 +71,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # Whether letters may be made small before encoding, so fewer words differ.
+        self.any_case = self.tokenizer.encode("ABC Xyz").ids == self.tokenizer.encode("abc xyz").ids
+        vocabulary, ending = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if ending:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
         self.place: dict[int, int] = {}
         self.ids, self.ends, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64), 0
 
@@ -75,23 +84,34 @@ class Encoder:
         """The texts' ids end to end, and the number of ids of each."""
         data, offsets = ta.text_bytes(column)
         starts, ends, firsts = ta.word_spans(data, offsets)
-        # A closing mark after a letter is always a token of its own, so "word," needs no entry beside "word".
+        # "word," and "word***" need no entry beside "word".
+        if self.any_case and b"<|" not in data.tobytes():  # special tokens keep their case
+            data = ta.LOWER[data]
         letter = (ta.LOWER[data] >= 97) & (ta.LOWER[data] <= 122)
-        last = ends[ends - starts > 1] - 1
-        starts = np.sort(np.concatenate([starts, last[_CLOSING[data[last]] & letter[last - 1]]]))
+        accented = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] & 0xDF != 0x97)  # two bytes each
+        letter[1:] |= accented
+        cut = np.flatnonzero(letter[:-1] & _MARKS[data[1:]]) + 1 if len(data) else starts
+        cut = cut[~np.isin(cut, offsets)]
+        starts = np.sort(np.concatenate([starts, cut]))
         stops = np.minimum(np.append(starts[1:], len(data)), ends[np.searchsorted(ends, starts, "right")]) if len(starts) else starts
         firsts = np.searchsorted(starts, offsets)
         codes, at, which = np.unique(ta.run_codes(data, starts), return_index=True, return_inverse=True)
         keys = codes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.place]
-        if new:
-            text = data.tobytes()
-            found = self.tokenizer.encode_batch_fast([text[starts[i] : stops[i]].decode() for i in at[new].tolist()], add_special_tokens=False)
-            for i, word in zip(new, found):
-                self.place[keys[i]] = len(self.place)
-            sizes = np.array([len(word) for word in found])
-            self._add(np.fromiter((x for word in found for x in word.ids), np.uint32, int(sizes.sum())), sizes)
-        word = np.array([self.place[key] for key in keys], np.int64)[which]
+        place = np.array([self.place.get(key, -1) for key in keys], np.int64)
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            letter[:-1] |= accented
+            others = np.concatenate([[0], np.cumsum(~letter)])
+            a, b = starts[at[new]], stops[at[new]]
+            plain = others[a] == others[b]
+            text, order = data.tobytes(), np.argsort(~plain, kind="stable")
+            words = [text[x:y].decode() for x, y in zip(a[order].tolist(), b[order].tolist())]
+            place[new[order]] = np.arange(len(new)) + len(self.place)
+            self.place.update(zip(codes[new[order]].tolist(), place[new[order]].tolist()))
+            n = int(plain.sum())
+            self._encode_plain(words[:n])
+            self._encode_each(words[n:])
+        word = place[which]
         lengths = self.ends[word + 1] - self.ends[word]
         # Closing ids go in after the last word of each text.
         total = np.concatenate([[0], np.cumsum(lengths)])
@@ -102,6 +122,20 @@ class Encoder:
         out[np.repeat(total[:-1] + shift, lengths) + step] = self.ids[np.repeat(self.ends[word], lengths) + step]
         return out, sizes
 
+    def _encode_plain(self, words: list[str]) -> None:
+        """Encode words of letters alone in one go; each ends with a token that ends words."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        last = np.flatnonzero(self.ends_word[ids])
+        if len(last) == len(words):
+            self._add(ids, np.diff(last, prepend=-1))
+        else:  # a tokenizer that doesn't mark the ends of words
+            self._encode_each(words)
+
+    def _encode_each(self, words: list[str]) -> None:
+        ids = [word.ids for word in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in ids], np.int64)
+        self._add(np.fromiter((x for word in ids for x in word), np.uint32, int(sizes.sum())), sizes)
+
     def _add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         while self.ends[-1] > len(self.ids):
@@ -149,7 +183,7 @@ def id_at(levels: list[dict], place: int) -> int:
 
 def _blocks(batches, tokenizer: str, end_id: int):
     encoder, before = Encoder(tokenizer), 0
-    for piece in ta.pieces(batches):
+    for piece in ta.pieces(batches, 4_000_000):
         ids, sizes = encoder.encode(piece.column("text"), end_id)
         row = (TaskContext.get().partitionId(), before, len(ids), piece.column("doc_id").to_numpy(), sizes, coded(ids))
         yield exchange.packed([row], _BLOCKS)
