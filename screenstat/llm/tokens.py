@@ -183,7 +183,7 @@ def id_at(levels: list[dict], place: int) -> int:
 
 def _blocks(batches, tokenizer: str, end_id: int):
     encoder, before = Encoder(tokenizer), 0
-    for piece in ta.pieces(batches, 4_000_000):
+    for piece in ta.pieces(batches):
         ids, sizes = encoder.encode(piece.column("text"), end_id)
         row = (TaskContext.get().partitionId(), before, len(ids), piece.column("doc_id").to_numpy(), sizes, coded(ids))
         yield exchange.packed([row], _BLOCKS)
@@ -192,7 +192,8 @@ def _blocks(batches, tokenizer: str, end_id: int):
 
 def _read_blocks(batches):
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):  # one block at a time
+            row = batch.slice(i, 1).to_pylist()[0]
             ids = decoded(row["levels"]).astype("<u4").tobytes()
             ends = np.cumsum([0, *row["sizes"]])
             own = [ids[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
