@@ -56,11 +56,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Each written document with ``start``, the number of ids before it,
     n_tokens and ``ids``, its ids as little-endian unsigned 32-bit integers."""
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    # One row for each writing task, so the running sum is over few rows.
+    # One row for each writing task, so the running sum is short and safe to broadcast.
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
     read = blocks.drop("n_tokens").mapInArrow(_read_blocks, "part int, doc_id long, place long, n_tokens long, ids binary")
-    return read.join(earlier, "part").select("doc_id", (F.col("earlier") + F.col("place")).alias("start"), "n_tokens", "ids")
+    return read.join(F.broadcast(earlier), "part").select("doc_id", (F.col("earlier") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 class Encoder:
@@ -77,7 +77,8 @@ class Encoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if ending:
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
-        self.place: dict[int, int] = {}
+        # Sorted fingerprints of the words encoded so far, and where their ids are.
+        self.known, self.place = np.full(1, 2**64 - 1, np.uint64), np.full(1, -1, np.int64)
         self.ids, self.ends, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64), 0
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +97,9 @@ class Encoder:
         stops = np.minimum(np.append(starts[1:], len(data)), ends[np.searchsorted(ends, starts, "right")]) if len(starts) else starts
         firsts = np.searchsorted(starts, offsets)
         codes, at, which = np.unique(ta.run_codes(data, starts), return_index=True, return_inverse=True)
-        keys = codes.tolist()
-        place = np.array([self.place.get(key, -1) for key in keys], np.int64)
+        at_known = np.searchsorted(self.known, codes)
+        place = self.place[np.minimum(at_known, len(self.known) - 1)]
+        place[self.known[np.minimum(at_known, len(self.known) - 1)] != codes] = -1
         new = np.flatnonzero(place < 0)
         if len(new):
             letter[:-1] |= accented
@@ -106,8 +108,9 @@ class Encoder:
             plain = others[a] == others[b]
             text, order = data.tobytes(), np.argsort(~plain, kind="stable")
             words = [text[x:y].decode() for x, y in zip(a[order].tolist(), b[order].tolist())]
-            place[new[order]] = np.arange(len(new)) + len(self.place)
-            self.place.update(zip(codes[new[order]].tolist(), place[new[order]].tolist()))
+            place[new[order]] = np.arange(len(new)) + len(self.ends) - 1
+            self.known = np.insert(self.known, at_known[new], codes[new])
+            self.place = np.insert(self.place, at_known[new], place[new])
             n = int(plain.sum())
             self._encode_plain(words[:n])
             self._encode_each(words[n:])
