@@ -220,8 +220,15 @@ def subset_comparison(titles: DataFrame, hc_threshold: int = HC_THRESHOLD) -> Da
     return _subset_rows(p, hc_threshold)
 
 
+def _overall(profile: DataFrame) -> DataFrame:
+    """The line over all titles: one row, with zero counts when there are none."""
+    measures = [c for c in profile.columns if c.endswith(("_full", "_hc"))]
+    line = profile.where(F.col("dim") == "overall").agg(*(F.first(c).alias(c) for c in measures))
+    return line.withColumns({c: F.coalesce(c, F.lit(0)) for c in measures if c.startswith(("n_", "pairs_"))})
+
+
 def _subset_rows(profile: DataFrame, hc_threshold: int) -> DataFrame:
-    o = profile.where(F.col("dim") == "overall")
+    o = _overall(profile)
     return o.select(
         F.inline(
             F.array(
@@ -253,7 +260,7 @@ def runtime_rating_corr(titles: DataFrame, hc_threshold: int = HC_THRESHOLD) ->
 
 
 def _corr_rows(profile: DataFrame) -> DataFrame:
-    o = profile.where(F.col("dim") == "overall")
+    o = _overall(profile)
     return o.select(
         F.inline(
             F.array(
@@ -417,7 +424,7 @@ def robustness_summary(
         )
         for i, (name, _, t) in enumerate(compared)
     ])))
-    overall = profile.where(F.col("dim") == "overall").select(F.inline(F.array(
+    overall = _overall(profile).select(F.inline(F.array(
         F.struct(
             F.lit("overall_mean_rating_diff").alias("metric"),
             F.col("mean_full").cast("double").alias("full_value"),

@@ -364,9 +364,12 @@ def decade_genre_pivot(enriched: DataFrame, genres: list[str] | None = None) ->
     the column values."""
     rows = top_genre_rows(enriched.where(F.col("decade").isNotNull()))
     p = rows.groupBy("crawl_id", "decade").pivot("genre", genres).agg(F.count_distinct("tconst"))
-    # Genre names may differ only by case, which column lookup ignores, so
-    # cells are zero-filled by position and the names restored afterwards.
-    names = p.columns
+    # Column names ignore case, so a genre that differs from an earlier one
+    # only by case gets a number: Drama, drama (2).
+    names, seen = [], {}
+    for name in p.columns:
+        seen[name.lower()] = n = seen.get(name.lower(), 0) + 1
+        names.append(name if n == 1 else f"{name} ({n})")
     slots = [f"_c{i}" for i in range(len(names))]
     filled = p.toDF(*slots).select(
         "_c0", "_c1", *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in slots[2:]]

@@ -50,13 +50,6 @@ def table_path(publish_root: str, name: str) -> str:
     return sinks.output_path(publish_root, name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
 def check_keys(spark: SparkSession, publish_root: str, tables: dict[str, DataFrame], mode: str) -> DataFrame:
     """Key violations of the tables about to be published (with the rows
     already published when appending)."""
@@ -66,7 +59,7 @@ def check_keys(spark: SparkSession, publish_root: str, tables: dict[str, DataFra
             continue
         rows = tables[name]
         path = table_path(publish_root, name)
-        if mode == "append" and _exists(spark, path):
+        if mode == "append" and sinks.finished(spark, path):
             rows = spark.read.parquet(path).select(*rows.columns).unionByName(rows)
         legs.append(quality.key_violations(rows, name, keys))
     if not legs:
@@ -88,7 +81,7 @@ def publish_tables(spark: SparkSession, publish_root: str, tables: dict[str, Dat
     counts = []
     for name, df in tables.items():
         path = table_path(publish_root, name)
-        before = spark.read.parquet(path).count() if mode == "append" and _exists(spark, path) else 0
+        before = spark.read.parquet(path).count() if mode == "append" and sinks.finished(spark, path) else 0
         df.write.mode(SAVE_MODES[mode]).parquet(path)
         counts.append((name, spark.read.parquet(path).count() - before))
     return spark.createDataFrame(counts, _COUNTS)
@@ -99,7 +92,7 @@ def register_marts(spark: SparkSession, publish_root: str, names) -> list[str]:
     missing = []
     for name in names:
         path = table_path(publish_root, name)
-        if _exists(spark, path):
+        if sinks.finished(spark, path):
             spark.read.parquet(path).createOrReplaceTempView(name)
         else:
             missing.append(name)
@@ -155,7 +148,7 @@ def refresh(
         for mart, name in STAGE1_MARTS.items():
             tables[mart] = spark.read.parquet(sinks.output_path(out_dir, "market", name))
     if stage in ("all", "stage2"):
-        if titles_path is None and _exists(spark, sinks.output_path(out_dir, "titles")):
+        if titles_path is None and sinks.finished(spark, sinks.output_path(out_dir, "titles")):
             titles_path = sinks.output_path(out_dir, "titles")
         run_top_list_analysis(spark, data_dir, out_dir, force=force, titles_path=titles_path)
         base = sinks.output_path(out_dir, "top_list")
@@ -192,9 +185,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suite all over the marts that refresh_marts publishes for ``data_dir``."""
+    """Suite all over marts published anew from ``data_dir``."""
     out = output_root(spark, data_dir)
-    publish_root = sinks.output_path(out, "published")
-    if register_marts(spark, publish_root, rep.required_marts("all")):
-        refresh(spark, data_dir, out, stage="all", mode="replace", skip_reports=True, force=True)
-    return run_reports(spark, publish_root, out, "all")
+    refresh(spark, data_dir, out, stage="all", mode="replace", skip_reports=True, force=True)
+    return run_reports(spark, sinks.output_path(out, "published"), out, "all")

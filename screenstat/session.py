@@ -8,6 +8,7 @@ the shared folder a cluster names for that purpose.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -27,16 +28,20 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def data_slug(data_dir: str) -> str:
-    """A folder name for a data folder, so runs over different inputs never mix."""
-    base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", base)
+    """A folder name for a data folder; the hash of the full path keeps folders
+    apart whose last parts are the same."""
+    path = os.path.normpath(data_dir)
+    base = re.sub(r"[^A-Za-z0-9._-]+", "_", os.path.basename(path) or "data")
+    return f"{base}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def output_root(spark: SparkSession, data_dir: str) -> str:
+    """A new output folder for one run over a data folder, so that runs at the
+    same time never write to each other's files."""
     base = _conf(spark, OUTPUT_DIR_CONF)
     if base is None:
         base = os.path.join(_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse", "screenstat")
-    return os.path.join(base, data_slug(data_dir))
+    return os.path.join(base, data_slug(data_dir), uuid.uuid4().hex)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
