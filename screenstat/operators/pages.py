@@ -163,12 +163,9 @@ def first_appearances(items: DataFrame, used: DataFrame, crawls: DataFrame) -> D
     """Each title's first appearance in its crawl's used pages, numbered in
     (page_no, edge_pos) order, with ``kept`` marking the first title_limit.
 
-    The per-title choice is a map-side-combined ``min`` over a struct holding
-    the first appearance's fields.  Numbering stops at the largest title
-    limit of any crawl: that cap is a constant, so Spark keeps only that many
-    rows per crawl in each task before the shuffle (a partial group limit),
-    and a crawl with very many pages never gathers all its titles in one
-    task.  A crawl without a stated limit is numbered in full.
+    Titles are numbered within their page, from the number of titles new on
+    the crawl's earlier pages.  So only page counts are ordered per crawl, and
+    the titles of a long crawl never gather in one task.
     """
     on_used = items.join(used.select("crawl_id", "page_no"), ["crawl_id", "page_no"], "left_semi")
     fields = [F.col(c) for c in ITEM_FIELDS if c != "tconst"]
@@ -177,28 +174,16 @@ def first_appearances(items: DataFrame, used: DataFrame, crawls: DataFrame) -> D
     )
     flat = first.select("crawl_id", "tconst", *[F.col(f"_f.{c}").alias(c) for c in ("page_no", "edge_pos") + tuple(
         c for c in ITEM_FIELDS if c != "tconst")])
-    w = Window.partitionBy("crawl_id").orderBy("page_no", "edge_pos")
-    numbered = flat.withColumn("_n", F.row_number().over(w))
-    limits = crawls.select("crawl_id", "title_limit")
-    cap = _largest_limit(limits, flat)
-    if cap is not None:
-        numbered = numbered.where(F.col("_n") <= F.lit(cap))
-    j = numbered.join(limits, "crawl_id", "left")
+    earlier = Window.partitionBy("crawl_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    before = flat.groupBy("crawl_id", "page_no").agg(F.count("*").alias("_new")).select(
+        "crawl_id", "page_no", F.coalesce(F.sum("_new").over(earlier), F.lit(0)).alias("_before")
+    )
+    on_page = Window.partitionBy("crawl_id", "page_no").orderBy("edge_pos")
+    numbered = flat.join(before, ["crawl_id", "page_no"]).withColumn("_n", F.col("_before") + F.row_number().over(on_page))
+    j = numbered.join(crawls.select("crawl_id", "title_limit"), "crawl_id", "left")
     return j.withColumn("kept", F.col("title_limit").isNull() | (F.col("_n") <= F.col("title_limit")))
 
 
-def _largest_limit(limits: DataFrame, firsts: DataFrame) -> int | None:
-    """The largest title limit, or None when some crawl with pages has none.
-
-    One scalar from the crawl table (one row per crawl) reaches the driver.
-    """
-    row = limits.agg(F.max("title_limit").alias("m"), F.count_if(F.col("title_limit").isNull()).alias("z")).first()
-    if row is None or row.m is None or row.z:
-        return None
-    unlimited = firsts.select("crawl_id").distinct().join(limits, "crawl_id", "left_anti").limit(1).count()
-    return None if unlimited else int(row.m)
-
-
 def pages_to_ranked_list(items: DataFrame, used: DataFrame, crawls: DataFrame,
                          url_base: str = "https://titles.example.org/title/") -> DataFrame:
     """Each crawl's raw ranked list: first appearances over the used pages,

@@ -1,211 +1,118 @@
-"""Page queries against a plain-Python walk over the same saved pages."""
+"""Page queries on a few hand-written crawls, with results worked out by hand."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from collections import Counter, defaultdict
+from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
-from screenstat.functions import pagejson
+from screenstat.operators import pages as pg
 from screenstat.plans import pages as pp
-from tests.oracle import _close
-
-
-def _rows(path, cols):
-    t = pq.read_table(path, columns=cols).to_pylist()
-    return t
-
-
-def _expected(data_dir):
-    raw = _rows(os.path.join(data_dir, "api_pages.parquet"), ["crawl_id", "page_no", "request_after", "fetched_at", "payload"])
-    crawls = {r["crawl_id"]: r["title_limit"] for r in _rows(os.path.join(data_dir, "crawl_requests.parquet"), ["crawl_id", "title_limit"])}
-    best = {}
-    for r in raw:
-        k = (r["crawl_id"], r["page_no"])
-        cand = (r["fetched_at"], r["payload"], r["request_after"] or "")
-        if k not in best or cand > best[k][0]:
-            best[k] = (cand, r)
-    info, items, invalid = {}, [], []
-    for k, (_, r) in best.items():
-        status, ec, hn, its = pagejson.read_page(r["payload"])
-        if ec is None and its and its[-1]["cursor"]:
-            ec = its[-1]["cursor"]
-        info[k] = (ec, hn, len(its), r["request_after"])
-        if status != pagejson.READABLE:
-            invalid.append((k[0], k[1], r["fetched_at"], status))
-        for it in its:
-            items.append((k[0], k[1], it))
-    used, stop = {}, {}
-    for crawl in {k[0] for k in info}:
-        pages = sorted(p for c, p in info if c == crawl)
-        for p in pages:
-            ec, hn, n, _ = info[(crawl, p)]
-            reason = "no_items" if n == 0 else "no_cursor" if ec is None else "no_next_page" if hn is False else None
-            used[(crawl, p)] = reason
-            if reason:
-                break
-    seen = defaultdict(set)
-    ranked, new_by_page = [], Counter()
-    for crawl, page, it in sorted(items, key=lambda x: (x[0], x[1], x[2]["edge_pos"])):
-        if (crawl, page) not in used or it["tconst"] in seen[crawl]:
-            continue
-        seen[crawl].add(it["tconst"])
-        limit = crawls.get(crawl)
-        rank = len(seen[crawl])
-        if limit is None or rank <= limit:
-            ranked.append((crawl, rank, it["tconst"]))
-            new_by_page[(crawl, page)] += 1
-    audit = []
-    for crawl in sorted({c for c, _ in used}):
-        total, limit = 0, crawls.get(crawl)
-        for p in sorted(p for c, p in used if c == crawl):
-            n = new_by_page[(crawl, p)]
-            total += n
-            audit.append((crawl, p, info[(crawl, p)][2], n, total))
-            if limit is not None and total >= limit:
-                break
-    return info, used, ranked, audit, invalid
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
-def case(request, sf001, odd):
-    d = {"sf0.01": sf001, "odd": odd}.get(request.param, os.path.join(os.path.dirname(sf001), "sf0.1"))
-    return d, _expected(d)
-
-
-def test_page_info(spark, case):
-    d, (info, *_rest) = case
-    got = {(r.crawl_id, r.page_no): (r.end_cursor, r.has_next_page, r.valid_items) for r in pp.page_info(spark, d).collect()}
-    assert got == {k: v[:3] for k, v in info.items()}
-
-
-def test_usable_pages(spark, case):
-    d, (_, used, *_rest) = case
-    got = {(r.crawl_id, r.page_no): r.stop_reason for r in pp.usable_pages(spark, d).collect()}
-    assert got == used
-
-
-def test_raw_ranked_lists(spark, case):
-    d, (_, _, ranked, *_rest) = case
-    got = sorted((r.crawl_id, r.rank, r.tconst) for r in pp.raw_ranked_lists(spark, d).collect())
-    assert got == sorted(ranked)
-
-
-def test_page_audit(spark, case):
-    d, (_, _, ranked, audit, _) = case
-    got = sorted(tuple(r) for r in pp.page_audit(spark, d).collect())
-    assert got == sorted(audit)
-    last = {}
-    for crawl, _, _, _, cum in got:
-        last[crawl] = cum
-    assert last == dict(Counter(c for c, _, _ in ranked))
-
-
-def test_invalid_pages(spark, case):
-    d, (*_rest, invalid) = case
-    got = sorted(tuple(r) for r in pp.invalid_pages(spark, d).collect())
-    assert got == sorted(invalid)
-
-
-def test_cursor_chain(spark, case):
-    d, (info, *_rest) = case
-    expected = {}
-    for crawl in {c for c, _ in info}:
-        pages = sorted(p for c, p in info if c == crawl)
-        starts = [p for p in pages if info[(crawl, p)][3] is None]
-        pos, cur = {}, (starts[0] if starts else None)
-        while cur is not None:
-            pos[cur] = len(pos) + 1
-            ec = info[(crawl, cur)][0]
-            cur = next((p for p in pages if p not in pos and ec is not None and info[(crawl, p)][3] == ec), None)
-        for p in pages:
-            expected[(crawl, p)] = (pos.get(p), pos.get(p) == p)
-    got = {(r.crawl_id, r.page_no): (r.chain_pos, r.in_order) for r in pp.cursor_chain_order(spark, d).collect()}
-    assert got == expected
-
-
-def test_extract_items_fields(spark, sf001):
-    rows = pp.extract_page_items(spark, sf001).collect()
-    assert rows and all(r.tconst.startswith("tt") for r in rows)
-    keys = Counter((r.crawl_id, r.page_no, r.edge_pos) for r in rows)
-    assert max(keys.values()) == 1
-
-
-def test_json_key_paths_counts(spark, odd):
-    rows = {r.path: r.nodes for r in pp.json_key_paths(spark, odd).collect()}
-    items = pp.extract_page_items(spark, odd).count()
-    assert rows and max(rows.values()) <= items
-    assert not any(p.endswith("]") for p in rows)
-    assert _close(float(len(rows)), float(len(set(rows))), 0)
-
-
-def _walk_paths(obj, prefix=""):
-    out = set()
-    if isinstance(obj, dict):
-        for k, v in obj.items():
-            p = f"{prefix}.{k}" if prefix else k
-            out.add(p)
-            out |= _walk_paths(v, p)
-    elif isinstance(obj, list):
-        for i, item in enumerate(obj[:3]):
-            out |= _walk_paths(item, f"{prefix}[{i}]")
-    return out
-
-
-def _ids_in_order(obj):
-    if isinstance(obj, dict):
-        for v in obj.values():
-            yield from _ids_in_order(v)
-    elif isinstance(obj, list):
-        for v in obj:
-            yield from _ids_in_order(v)
-    elif isinstance(obj, str) and re.fullmatch(r"tt[0-9]+", obj):
-        yield obj
-
-
-def _reject_constant(name):
-    raise ValueError(name)
-
-
-def test_json_key_paths_by_independent_walk(spark, odd):
-    import json
-
-    raw = _rows(os.path.join(odd, "api_pages.parquet"), ["crawl_id", "page_no", "request_after", "fetched_at", "payload"])
-    best = {}
-    for r in raw:
-        k = (r["crawl_id"], r["page_no"])
-        cand = (r["fetched_at"], r["payload"], r["request_after"] or "")
-        if k not in best or cand > best[k]:
-            best[k] = cand
-    counts = Counter()
-    for _, payload, _ in best.values():
-        try:
-            doc = json.loads(payload, parse_constant=_reject_constant)
-        except ValueError:
-            continue
-        if not isinstance(doc, dict) or not isinstance(doc.get("data"), dict):
-            continue
-        stack, conn = [doc["data"]], None
-        while stack:
-            node = stack.pop()
-            if isinstance(node, dict):
-                if isinstance(node.get("edges"), list):
-                    conn = node
-                    break
-                stack += [v for v in node.values() if isinstance(v, (dict, list))]
-            elif isinstance(node, list):
-                stack += [v for v in node if isinstance(v, (dict, list))]
-        for edge in (conn or {}).get("edges", []):
-            if not isinstance(edge, dict):
-                continue
-            node = edge["node"] if isinstance(edge.get("node"), dict) else edge
-            t = node["title"] if isinstance(node.get("title"), dict) else node
-            tid = t.get("id")
-            ok = isinstance(tid, str) and re.fullmatch(r"tt[0-9]+", tid)
-            if ok or next(_ids_in_order(t), None):
-                counts.update(_walk_paths(node))
-    got = {r.path: r.nodes for r in pp.json_key_paths(spark, odd).collect()}
-    assert got == dict(counts)
+from screenstat.sources.tables import RAW_SCHEMAS
+
+EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 1, 2)
+
+
+def response(ids: str, end=None, more=None, cursor=None) -> str:
+    """A made-up response that lists the titles with these ids."""
+    edges = [{"cursor": cursor, "node": {"id": i}} for i in ids.split()]
+    return json.dumps({"data": {"search": {"edges": edges, "pageInfo": {"endCursor": end, "hasNextPage": more}}}})
+
+
+RICH = {"title": {"id": "tt44", "parts": [{"a": 1}, {"b": [2]}, 3, {"never": 4}]}}
+PAGES = [
+    # crawl_id, page_no, request_after, fetched_at, payload
+    (1, 1, None, EARLY, response("tt9", "old", True)),  # replaced by the next
+    (1, 1, None, LATE, response("tt1 tt2", "a", True)),
+    (1, 1, None, LATE, response("tt1 tt2", "a", True)),
+    (1, 2, "a", LATE, response("tt2 person5 tt3 tt4", "", None, "b")),
+    (1, 3, "b", LATE, response("tt5", "c", False)),
+    (1, 4, "c", LATE, response("tt6", "d", True)),
+    (2, 1, None, LATE, response("tt7")),
+    (2, 2, "x", LATE, '{"data": {"search": {"edges": []}}'),
+    (3, 1, None, LATE, '{"data": []}'),
+    (3, 2, "x", LATE, '{"data": {"search": {"edges": {}}}}'),
+    (4, 1, None, LATE, response("tt41", "x")),
+    (4, 2, "y", LATE, response("tt42 tt41", "z")),
+    (4, 3, "x", LATE, json.dumps({"data": {"edges": [{"node": RICH}], "pageInfo": {"endCursor": "y"}}})),
+    (5, 1, None, LATE, r'{"data": {"edges": [{"node": {"id": "tt50", "titleText": {"text": "😀 \ud800"}}}]}}'),
+]
+LIMITS = [(1, 3), (2, None), (3, 5), (4, 10)]
+
+
+@pytest.fixture(scope="module")
+def saved(spark, scratch) -> str:
+    folder = os.path.join(scratch, "hand-written-pages")
+    spark.createDataFrame(PAGES, RAW_SCHEMAS["api_pages"]).write.parquet(f"{folder}/api_pages.parquet")
+    crawls = RAW_SCHEMAS["crawl_requests"]
+    rows = [{"crawl_id": crawl, "title_limit": limit} for crawl, limit in LIMITS]
+    spark.createDataFrame([tuple(row.get(name) for name in crawls.names) for row in rows], crawls).write.parquet(f"{folder}/crawl_requests.parquet")
+    return folder
+
+
+def rows(df, *columns):
+    return sorted((tuple(r) for r in (df.select(*columns) if columns else df).collect()), key=str)
+
+
+def test_page_info(spark, saved):
+    assert rows(pp.page_info(spark, saved)) == [
+        (1, 1, "a", True, 2), (1, 2, "b", None, 3), (1, 3, "c", False, 1), (1, 4, "d", True, 1),
+        (2, 1, None, None, 1), (2, 2, None, None, 0), (3, 1, None, None, 0), (3, 2, None, None, 0),
+        (4, 1, "x", None, 1), (4, 2, "z", None, 2), (4, 3, "y", None, 1), (5, 1, None, None, 1),
+    ]
+
+
+def test_pages_count_up_to_the_one_that_ends_the_crawl(spark, saved):
+    assert rows(pp.usable_pages(spark, saved)) == [
+        (1, 1, None), (1, 2, None), (1, 3, "no_next_page"), (2, 1, "no_cursor"), (3, 1, "no_items"),
+        (4, 1, None), (4, 2, None), (4, 3, None), (5, 1, "no_cursor"),
+    ]
+
+
+def test_titles_rank_by_first_appearance_up_to_the_limit(spark, saved):
+    assert rows(pp.raw_ranked_lists(spark, saved), "crawl_id", "rank", "tconst") == [
+        (1, 1, "tt1"), (1, 2, "tt2"), (1, 3, "tt3"), (2, 1, "tt7"), (4, 1, "tt41"), (4, 2, "tt42"), (4, 3, "tt44"), (5, 1, "tt50"),
+    ]
+
+
+def test_page_audit_ends_at_the_limit(spark, saved):
+    assert rows(pp.page_audit(spark, saved)) == [
+        (1, 1, 2, 2, 2), (1, 2, 3, 1, 3), (2, 1, 1, 1, 1), (3, 1, 0, 0, 0), (4, 1, 1, 1, 1), (4, 2, 2, 1, 2), (4, 3, 1, 1, 3), (5, 1, 1, 1, 1),
+    ]
+
+
+def test_unreadable_pages_have_a_reason(spark, saved):
+    assert rows(pp.invalid_pages(spark, saved)) == [(2, 2, LATE, "invalid_json"), (3, 1, LATE, "no_data"), (3, 2, LATE, "no_edges")]
+
+
+def test_cursors_tell_the_order_of_pages(spark, saved):
+    order = pp.cursor_chain_order(spark, saved).where("crawl_id in (1, 4)")
+    assert rows(order) == [(1, 1, 1, True), (1, 2, 2, True), (1, 3, 3, True), (1, 4, 4, True), (4, 1, 1, True), (4, 2, 3, False), (4, 3, 2, False)]
+
+
+def test_items_keep_their_place_and_text(spark, saved):
+    items = pp.extract_page_items(spark, saved)
+    assert rows(items.where("page_no = 2"), "crawl_id", "edge_pos", "cursor", "tconst") == [(1, 0, "b", "tt2"), (1, 2, "b", "tt3"), (1, 3, "b", "tt4"), (4, 0, "", "tt42"), (4, 1, "", "tt41")]
+    assert items.where("crawl_id = 5").first().title == "\U0001f600 �"
+
+
+def test_key_paths_count_nodes(spark, saved):
+    assert {r.path: r.nodes for r in pp.json_key_paths(spark, saved).collect()} == {
+        "id": 12, "titleText": 1, "titleText.text": 1,
+        "title": 1, "title.id": 1, "title.parts": 1, "title.parts[0].a": 1, "title.parts[1].b": 1,
+    }
+
+
+def test_crawl_job_stores_lists_with_their_types(spark, saved):
+    stored = pp.pages_to_ranked_list(spark, saved)
+    assert stored.schema["crawl_id"].dataType.simpleString() == "bigint" and stored.count() == 8
+
+
+def test_numbering_titles_starts_no_job(spark, saved):
+    parsed = pp.parsed_from(spark, saved)
+    spark.sparkContext.setJobGroup("numbering", "numbering")
+    pg.pages_to_ranked_list(pg.extract_page_items(parsed), pg.usable_pages(pg.page_info(parsed)), pp.read_crawls(spark, saved))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("numbering")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
