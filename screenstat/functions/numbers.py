@@ -12,39 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import DataType, DoubleType
 
 from screenstat.functions.text import col_of, strip_ws
 
 # Signed decimal with optional fraction and exponent, ASCII digits only.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Bounds that keep the narrowing cast exact and overflow-free.
-_INT_RANGE = (-2147483648.0, 2147483647.0)
-_LONG_RANGE = (-9.2e18, 9.2e18)
-
-
-def parse_decimal(c: Column | str) -> Column:
-    """Text to a finite double by the number rule, else null."""
-    s = strip_ws(col_of(c))
-    d = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
-
-
-def parse_whole(c: Column | str, to: DataType = LongType()) -> Column:
-    """Text to an integer type by the number rule; fractions and overflow give null."""
-    d = parse_decimal(c)
-    lo, hi = _INT_RANGE if isinstance(to, IntegerType) else _LONG_RANGE
-    return F.when(d.between(lo, hi) & ((d % 1) == 0), d.cast(to))
-
-
-def parse_int(c: Column | str) -> Column:
-    return parse_whole(c, IntegerType())
-
-
-def parse_long(c: Column | str) -> Column:
-    return parse_whole(c, LongType())
-
 
 def stable(c: Column | str, places: int = 9) -> Column:
     """A mean rounded for ranking and threshold tests.
@@ -59,7 +33,7 @@ def stable(c: Column | str, places: int = 9) -> Column:
 def with_numbers(df: DataFrame, columns: dict[str, DataType]) -> DataFrame:
     """Replace the listed text columns by numbers under the number rule.
 
-    The rule runs as three projections (strip, then decimal, then the typed
+    The rule runs as three projections (strip, then match, then the typed
     value) so that each value's regular expressions run once: a column
     expression repeated inside ``CASE WHEN`` branches would otherwise be
     evaluated again in every branch.  Other columns pass through unchanged.
@@ -69,15 +43,14 @@ def with_numbers(df: DataFrame, columns: dict[str, DataType]) -> DataFrame:
         return frame.select(*[fn(c).alias(c) if c in columns else F.col(c) for c in frame.columns])
 
     stripped = stage(df, lambda c: strip_ws(F.col(c)))
-    decimal = stage(stripped, lambda c: F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).try_cast("double")))
+    numeric = stage(stripped, lambda c: F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c)))
 
     def typed(c: str) -> Column:
-        d = F.col(c)
-        to = columns[c]
-        finite = ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-        if isinstance(to, DoubleType):
-            return F.when(finite, d)
-        lo, hi = _INT_RANGE if isinstance(to, IntegerType) else _LONG_RANGE
-        return F.when(finite & d.between(lo, hi) & ((d % 1) == 0), d.cast(to))
-
-    return stage(decimal, typed)
+        double = F.col(c).try_cast("double")
+        if isinstance(columns[c], DoubleType):
+            return F.when(F.abs(double) < F.lit(float("inf")), double)
+        # A decimal keeps every digit of a BIGINT; the double shows fractions too small for it.
+        exact = F.col(c).try_cast("decimal(38,18)")
+        return F.when((exact % 1 == 0) & (double % 1 == 0), exact.try_cast(columns[c]))
+
+    return stage(numeric, typed)

@@ -9,17 +9,11 @@ task.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenstat.functions.shipping import ship_with_tasks
 from screenstat.functions.time import utc_day, utc_month
 
-ship_with_tasks(sys.modules[__name__])
-
 FEED_COLUMNS = ("tconst", "averageRating", "numVotes", "observed_at", "received_at")
 LATENESS_DAYS = 2
 STATE_COLUMNS = ("tconst", "averageRating", "numVotes", "updated_at", "received_at")
@@ -200,31 +194,16 @@ def ratings_feed_drift(base: DataFrame, feed: DataFrame) -> DataFrame:
     return out.where((F.abs("_t") >= 5) | (F.col("votes_change") < 0)).drop("_t")
 
 
-def _heavy_counts(counters: int):
-    def truncate(frames):
-        for pdf in frames:
-            n = len(pdf)
-            if n == 0:
-                continue
-            counts = pdf["tconst"].value_counts(dropna=False)
-            kept = counts[counts > n / counters]
-            yield pd.DataFrame({"tconst": kept.index.astype(object), "rows": kept.values.astype("int64")})
-
-    return truncate
-
-
-def approx_top_feed_titles(feed: DataFrame, k: int = 100, counters: int = 5000) -> DataFrame:
+def approx_top_feed_titles(feed: DataFrame, k: int = 100, counters: int = 10_000) -> DataFrame:
     """Heavy hitters of the feed: the ``k`` titles with most rows, estimated.
 
-    Each task counts its own rows and keeps only titles above 1/``counters``
-    of them before anything is shuffled, so the shuffle carries at most
-    ``counters`` rows per task whatever the number of titles.  Each estimate
-    is low by at most N/``counters`` (N = all rows), and a title above that
-    share of rows is never lost.
+    Spark's frequent-items sketch tracks ``counters`` titles in each task, so
+    memory and shuffle stay the same whatever the number of titles.  Estimates
+    are off by at most 3.5/``counters`` of all rows, and exact while fewer
+    titles than that occur.
     """
-    partial = feed.select("tconst").mapInPandas(_heavy_counts(counters), "tconst string, rows bigint")
-    est = partial.groupBy("tconst").agg(F.sum("rows").cast("bigint").alias("rows_est"))
-    return est.orderBy(F.col("rows_est").desc(), "tconst").limit(k)
+    top = feed.agg(F.expr(f"approx_top_k(tconst, {int(k)}, {int(counters)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("tconst"), F.col("count").cast("bigint").alias("rows_est")).orderBy(F.desc("rows_est"), "tconst")
 
 
 def daily_active_titles(feed: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:

@@ -1,10 +1,6 @@
-WITH top_list AS (
-  SELECT crawl_id, genre, title_count AS top1000_count FROM mart_stage2_genre_structure
-),
-market AS (
-  SELECT genre, title_count AS full_count FROM mart_stage1_genre_rating
-)
-SELECT t.crawl_id, t.genre, t.top1000_count, CAST(coalesce(m.full_count, 0) AS BIGINT) AS full_count,
-       try_divide(CAST(t.top1000_count AS DOUBLE), CAST(nullif(coalesce(m.full_count, 0), 0) AS DOUBLE)) AS top1000_to_full_ratio
-FROM top_list t LEFT JOIN market m ON t.genre = m.genre
-ORDER BY t.crawl_id, round(top1000_to_full_ratio, 9) DESC NULLS LAST, t.genre
+SELECT listed.crawl_id, listed.genre, listed.title_count AS top1000_count,
+       coalesce(rated.title_count, 0L) AS full_count,
+       try_divide(listed.title_count, rated.title_count) AS top1000_to_full_ratio
+FROM mart_stage2_genre_structure AS listed
+LEFT JOIN mart_stage1_genre_rating AS rated USING (genre)
+ORDER BY crawl_id, round(top1000_to_full_ratio, 9) DESC NULLS LAST, genre

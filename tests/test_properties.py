@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import re
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,19 +25,16 @@ def reference(text, kind):
     t = text.strip(_WS)
     if not _RULE.fullmatch(t):
         return None
-    d = float(t)
-    if not math.isfinite(d):
+    if not math.isfinite(float(t)):
         return None
     if kind == "double":
-        return d
-    lo, hi = (-(2**31), 2**31 - 1) if kind == "int" else (-9.2e18, 9.2e18)
-    if d != math.floor(d) or not lo <= d <= hi:
-        return None
-    return int(d)
+        return float(t)
+    exact, most = Decimal(t), 2**31 if kind == "int" else 2**63
+    return int(exact) if -most <= exact < most and exact == int(exact) else None
 
 
 pieces = st.sampled_from(["", "+", "-", "0", "7", "12", "1,0", ".", "5", "e", "E", "e-", "3", "x", "nan", "inf",
-                          "999999999999", " ", "\t", " ", "　", "90m", "1e3", "٣", "00"])
+                          "999999999999", "9223372036854775807", "9223372036854775808", "9007199254740993", " ", "\t", " ", "　", "90m", "1e3", "٣", "00"])
 texts = st.one_of(st.none(), st.lists(pieces, max_size=6).map("".join))
 
 
