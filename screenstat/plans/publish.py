@@ -134,7 +134,8 @@ def refresh(
 
     ``stage1_titles`` is published with one row per title id (the row with
     most votes, then highest rating, as used for enrichment) so that its key
-    is unique; the unpublished titles table keeps every merged row.
+    is unique.  The rows left out go to ``titles_left_out`` and their number
+    to ``refresh_summary``.
     """
     if stage not in ("all", "stage1", "stage2"):
         raise ValueError("stage must be all, stage1 or stage2")
@@ -145,6 +146,9 @@ def refresh(
         titles_path = sinks.output_path(out_dir, "titles")
         titles = spark.read.parquet(titles_path)
         tables["stage1_titles"] = published_titles(titles)
+        left_out = sinks.output_path(out_dir, "titles_left_out")
+        sinks.write_parquet(titles.exceptAll(tables["stage1_titles"].select(titles.columns)), left_out, force=True)
+        sinks.write_document(spark, {"titles_left_out": spark.read.parquet(left_out).count()}, sinks.output_path(out_dir, "refresh_summary"))
         for mart, name in STAGE1_MARTS.items():
             tables[mart] = spark.read.parquet(sinks.output_path(out_dir, "market", name))
     if stage in ("all", "stage2"):

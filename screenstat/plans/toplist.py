@@ -7,16 +7,17 @@ catalogue), cleans the lists, enriches them and summarizes per crawl.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenstat.operators import catalogue as cat
 from screenstat.operators import history as hist
 from screenstat.operators import models
 from screenstat.operators import toplist as tl
 from screenstat.plans.market import titles_from
-from screenstat.plans.pages import run_pages_to_ranked_list
+from screenstat.plans.pages import raw_ranked_lists, run_pages_to_ranked_list
 from screenstat.session import checkpointed, output_root
 from screenstat.sources import sinks
-from screenstat.sources.tables import read_basics, read_crawls, read_lists
+from screenstat.sources.tables import read_basics, read_crawls, read_feed, read_lists
 
 
 def lists_from(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,23 @@ def crawl_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.crawl_rank_changes(lists_from(spark, data_dir), read_crawls(spark, data_dir))
 
 
+def every_list_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned list of every crawl: as stored, or else made from its saved pages."""
+    stored = read_lists(spark, data_dir)
+    paged = raw_ranked_lists(spark, data_dir).join(stored.select("crawl_id").distinct(), "crawl_id", "left_anti")
+    return tl.clean_ranked_list(stored.unionByName(paged.select("crawl_id", *[F.col(c).cast("string") for c in stored.columns if c != "crawl_id"])))
+
+
+def crawl_settings_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the top ten of each crawl setting changes from crawl to crawl."""
+    return hist.crawl_settings_stability(checkpointed(every_list_from(spark, data_dir)), read_crawls(spark, data_dir))
+
+
+def top_lists_as_of_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every list title with what the rating feed showed at the time of its crawl."""
+    return hist.lists_as_of_crawl(every_list_from(spark, data_dir), read_crawls(spark, data_dir), read_feed(spark, data_dir))
+
+
 # -- job ---------------------------------------------------------------------
 
 def top_list_frames(lists: DataFrame, enriched: DataFrame, titles: DataFrame | None) -> dict[str, DataFrame]:

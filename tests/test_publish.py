@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from screenstat.plans import publish as pub
 from screenstat.plans import reports as rep
+from screenstat.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,9 @@ def test_refresh_publishes_eleven_tables(spark, refreshed):
         assert spark.read.parquet(os.path.join(root, name)).count() == n
     titles = spark.read.parquet(os.path.join(root, "stage1_titles"))
     assert titles.select("tconst").distinct().count() == titles.count()
+    left_out = spark.read.parquet(os.path.join(out, "titles_left_out")).count()
+    assert titles.count() + left_out == spark.read.parquet(os.path.join(out, "titles")).count()
+    assert sinks.read_document(spark, os.path.join(out, "refresh_summary")) == {"titles_left_out": left_out}
 
 
 def test_reports_written_with_manifest(spark, refreshed):
