@@ -26,6 +26,7 @@ RULES = {
     "repeated_words": "100 * n_repeat_words > 10 * n_words",
     "few_words": "n_words < 20",
 }
+HOST_SLICES = 64
 BASE_RULE = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _IS_CHARACTER = ~ta.IS_SPACE & (np.arange(256) & 0xC0 != 0x80)  # the first byte of a code point in a word
@@ -48,9 +49,12 @@ def judge_quality(documents: DataFrame, most_failing: float = 0.5) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), host.alias("host"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     counted = rows.mapInArrow(_count, "doc_id long, host string, " + ", ".join(f"{c} long" for c in COUNTS))
     counted = checkpointed(counted.withColumns({f"breaks_{name}": F.expr(rule) for name, rule in RULES.items()}))
-    verdicts = host_verdicts(counted, most_failing)
+    verdicts = host_verdicts(counted, most_failing).where(" or ".join(f"bad_{name}" for name in RULES))
+    # One host may have a large part of all documents, so they meet its verdict in several slices.
+    verdicts = verdicts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_SLICES - 1))))
+    counted = counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(HOST_SLICES)).cast("int"))
     broken = " or ".join(f"(breaks_{name} and bad_{name})" for name in RULES)
-    judged = counted.join(verdicts, "host", "left").withColumn("base_failed", F.expr(BASE_RULE))
+    judged = counted.join(verdicts, ["host", "part"], "left").withColumn("base_failed", F.expr(BASE_RULE))
     return judged.select("doc_id", *COUNTS, "base_failed", F.expr(f"not base_failed and not coalesce({broken}, false)").alias("kept"), "host")
 
 
