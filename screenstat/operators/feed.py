@@ -138,15 +138,20 @@ def late_feed_rows(feed: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
     )
 
 
-def vote_velocity(feed: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
-    """Daily vote gain per title over on-time rows with a vote count.
+def on_time_votes(feed: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
+    """The rows that count for the daily vote gain: on time and with votes."""
+    rows = feed.where(~is_late(days=days) & F.col("numVotes").isNotNull())
+    return rows.select("tconst", "observed_at", "numVotes", utc_day("observed_at").alias("day"))
+
+
+def daily_velocity(votes: DataFrame) -> DataFrame:
+    """Vote gain per title and day over rows of ``on_time_votes``.
 
-    Observations per (title, day) are first reduced per distinct observed_at,
-    so a repeated or conflicting observation counts once while its vote counts
-    still bound the day's range.
+    Rows are first reduced per distinct observed_at, so a repeated or
+    conflicting observation counts once while its vote counts still bound the
+    day's range.
     """
-    rows = feed.where(~is_late(days=days) & F.col("numVotes").isNotNull()).withColumn("day", utc_day("observed_at"))
-    per_obs = rows.groupBy("tconst", "day", "observed_at").agg(
+    per_obs = votes.groupBy("tconst", "day", "observed_at").agg(
         F.min("numVotes").alias("lo"), F.max("numVotes").alias("hi")
     )
     per_day = per_obs.groupBy("tconst", "day").agg(
@@ -158,6 +163,11 @@ def vote_velocity(feed: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
     )
 
 
+def vote_velocity(feed: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
+    """Daily vote gain per title over the whole feed."""
+    return daily_velocity(on_time_votes(feed, days))
+
+
 def top_vote_gainers(feed: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC month, the ``k`` titles with the largest vote gain.
 

@@ -10,19 +10,21 @@
 
 * ``run_vote_velocity``: daily vote gain per title.  Rows late by the feed's
   rule (received more than two days after their UTC day ended) go to a
-  quarantine sink; the others feed two chained windowed aggregations with a
-  watermark of two days past the day: per distinct observation, then per
-  (title, day).  A day is emitted once, when the watermark passes it, and
-  window state lives in the checkpoint, so a restart neither loses nor
-  recounts rows.
+  quarantine sink.  The others are kept by day in the query's checkpoint
+  folder.  A day is emitted once its allowance has passed.  Spark's own
+  watermark isn't used here: it would drop rows that were received in time
+  but are read after newer ones, as when files are read out of order.  Such
+  rows make their day's result appear again, complete, and readers take the
+  newest (``emitted_days``).
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenstat.operators import feed as fd
@@ -32,6 +34,7 @@ from screenstat.sources.tables import RAW_SCHEMAS, table_path
 
 LATEST_COLUMNS = ("tconst", "averageRating", "numVotes", "observed_at", "received_at")
 VELOCITY_COLUMNS = ("tconst", "day", "observations", "min_votes", "max_votes", "votes_gained")
+VOTES_SCHEMA = "tconst string, observed_at timestamp_ntz, numVotes bigint, day date"
 VELOCITY_SCHEMA = (
     "tconst string, day date, observations bigint, min_votes bigint, max_votes bigint, votes_gained bigint"
 )
@@ -76,49 +79,78 @@ def run_latest_ratings(
     return writer.start()
 
 
-def _event_time(col: str = "observed_at"):
-    """The UTC wall-clock timestamp as an instant, independent of session time zone."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)"))
+def _last_closed_day(newest: datetime | None, days: int = fd.LATENESS_DAYS) -> Column:
+    """The last UTC day whose allowance has passed when ``newest`` was observed."""
+    day = date.min if newest is None else (newest - timedelta(days=days + 1, microseconds=1)).date()
+    return F.lit(day.isoformat()).cast("date")
 
 
-def velocity_plan(stream: DataFrame, days: int = fd.LATENESS_DAYS) -> tuple[DataFrame, DataFrame]:
-    """(late rows, daily velocity) as streaming DataFrames."""
-    late = fd.late_feed_rows(stream, days)
-    on_time = stream.where(~fd.is_late(days=days) & F.col("numVotes").isNotNull()).withColumn("ev", _event_time())
-    watermark = f"{days} days 1 minute"
-    per_obs = (
-        on_time.withWatermark("ev", watermark)
-        .groupBy(F.window("ev", "1 day"), "tconst", "observed_at")
-        .agg(F.min("numVotes").alias("lo"), F.max("numVotes").alias("hi"))
-    )
-    per_day = per_obs.groupBy(F.window(F.window_time("window"), "1 day"), "tconst").agg(
-        F.count("*").alias("observations"), F.min("lo").alias("min_votes"), F.max("hi").alias("max_votes")
-    )
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int"))
-    velocity = per_day.select(
-        "tconst", day.alias("day"), F.col("observations").cast("bigint").alias("observations"),
-        "min_votes", "max_votes", (F.col("max_votes") - F.col("min_votes")).alias("votes_gained"),
-    )
-    return late, velocity
+def _stored_votes(spark: SparkSession, checkpoint: str) -> tuple[DataFrame, SnapshotTable]:
+    """The stream's on-time rows by day, and the newest observed_at it has seen."""
+    state = os.path.join(checkpoint, "vote_velocity_days")
+    votes = spark.read.schema(VOTES_SCHEMA).parquet(os.path.join(state, "votes"))
+    return votes, SnapshotTable(spark, os.path.join(state, "newest"))
 
 
 def run_vote_velocity(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
-    """Start (or resume) the velocity and late-row sinks; returns both handles."""
-    late, velocity = velocity_plan(feed_stream(spark, source, max_files_per_trigger))
+    """Start (or resume) the velocity and late-row sinks; returns both handles.
+
+    A micro-batch first stores its rows, then emits days, then commits the
+    newest observed_at under its own number.  A batch replayed after a stop is
+    skipped if it got that far; else it stores and emits equal rows again,
+    which change no result.
+    """
+    state = os.path.join(checkpoint, "vote_velocity_days")
+    newest = SnapshotTable(spark, os.path.join(state, "newest"))
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if version <= (newest.current_version() or 0):
+            return
+        stored = newest.read()
+        before = stored.first()["newest"] if stored is not None else None
+        seen = batch.agg(F.max("observed_at").alias("newest")).first()["newest"]
+        now = max((t for t in (before, seen) if t is not None), default=None)
+        votes = fd.on_time_votes(batch)
+        # A day may hold any share of the rows, so days are split and merged into files by size.
+        votes.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(os.path.join(state, "votes"))
+        closed_before, closed = _last_closed_day(before), _last_closed_day(now)
+        again = [row["day"] for row in votes.where(F.col("day") <= closed_before).select("day").distinct().collect()]
+        due = (F.col("day") <= closed) & ((F.col("day") > closed_before) | F.col("day").isin(again))
+        emitted = fd.daily_velocity(_stored_votes(spark, checkpoint)[0].where(due))
+        emitted.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(os.path.join(out_dir, "vote_velocity"))
+        newest.write(spark.range(1).select(F.lit(None if now is None else str(now)).cast("timestamp_ntz").alias("newest")), version=version)
+
+    def start(writer, name: str):
+        writer = writer.option("checkpointLocation", os.path.join(checkpoint, name))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    feed = feed_stream(spark, source, max_files_per_trigger)
+    late = fd.late_feed_rows(feed).writeStream.format("parquet").outputMode("append")
+    return (
+        start(feed.writeStream.foreachBatch(take), "vote_velocity"),
+        start(late.option("path", os.path.join(out_dir, "late_feed_rows")), "late_feed_rows"),
+    )
+
+
+def emitted_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest result of every (title, day) that the velocity stream emitted."""
+    rows = spark.read.schema(VELOCITY_SCHEMA + ", batch_id bigint").parquet(os.path.join(out_dir, "vote_velocity"))
+    values = F.struct("batch_id", *VELOCITY_COLUMNS[2:])
+    return rows.groupBy("tconst", "day").agg(F.max(values).alias("last")).select("tconst", "day", *(f"last.{c}" for c in VELOCITY_COLUMNS[2:]))
 
-    def start(df: DataFrame, name: str):
-        w = (
-            df.writeStream.format("parquet").outputMode("append")
-            .option("path", os.path.join(out_dir, name))
-            .option("checkpointLocation", os.path.join(checkpoint, name))
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
 
-    return start(velocity, "vote_velocity"), start(late, "late_feed_rows")
+def open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Days whose allowance has not passed yet, with their counts so far.
+    Reading them leaves the stream's state as it is."""
+    votes, newest = _stored_votes(spark, checkpoint)
+    seen = newest.read()
+    closed = _last_closed_day(seen.first()["newest"] if seen is not None else None)
+    return fd.daily_velocity(votes.where(F.col("day") > closed))
 
 
 def _run_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -140,49 +172,21 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.select("tconst", "averageRating", "numVotes", "observed_at")
 
 
-def open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Days still open in the velocity query's window state, with their
-    partial values, read from the checkpoint with Spark's state data source.
-
-    The per-observation operator holds observations of days not yet passed
-    on; the per-day operator holds partial day aggregates.  Both are folded
-    into (title, day) rows.
-    """
-    path = os.path.join(checkpoint, "vote_velocity")
-    parts = []
-    for op in (0, 1):
-        st = spark.read.format("statestore").option("operatorId", op).load(path)
-        if "observed_at" in st.schema["key"].dataType.fieldNames():
-            parts.append(st.select(
-                F.col("key.window.start").alias("start"), F.col("key.tconst").alias("tconst"),
-                F.lit(1).cast("bigint").alias("n"), F.col("value.min").alias("lo"), F.col("value.max").alias("hi"),
-            ))
-        else:
-            parts.append(st.select(
-                F.col("key.window.start").alias("start"), F.col("key.tconst").alias("tconst"),
-                F.col("value.count").alias("n"), F.col("value.min").alias("lo"), F.col("value.max").alias("hi"),
-            ))
-    both = parts[0].unionByName(parts[1])
-    per_day = both.groupBy("start", "tconst").agg(
-        F.sum("n").alias("observations"), F.min("lo").alias("min_votes"), F.max("hi").alias("max_votes")
-    )
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("start")) / F.lit(86_400_000_000)).cast("int"))
-    return per_day.select(
-        "tconst", day.alias("day"), F.col("observations").cast("bigint").alias("observations"),
-        "min_votes", "max_votes", (F.col("max_votes") - F.col("min_votes")).alias("votes_gained"),
-    )
+def _consumed_velocity(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Run the velocity stream over the whole feed; its output and checkpoint folders."""
+    out, cp = _run_dirs(spark, data_dir, "vote_velocity")
+    for query in run_vote_velocity(spark, table_glob(data_dir, "rating_feed"), out, cp):
+        query.awaitTermination()
+    return out, cp
 
 
 def stream_vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the whole feed as a stream and return the daily velocity.
+    """Consume the whole feed as a stream and return the daily velocity: the
+    emitted days, and those still open at the end of the input."""
+    out, cp = _consumed_velocity(spark, data_dir)
+    return emitted_days(spark, out).unionByName(open_days(spark, cp))
 
-    Days emitted by the stream are final.  Days whose allowance has not passed
-    by the end of the input are still open in the stream's window state; they
-    are read from that state, so the result covers the whole table.
-    """
-    out, cp = _run_dirs(spark, data_dir, "vote_velocity")
-    qv, ql = run_vote_velocity(spark, table_glob(data_dir, "rating_feed"), out, cp)
-    qv.awaitTermination()
-    ql.awaitTermination()
-    emitted = spark.read.schema(VELOCITY_SCHEMA).parquet(os.path.join(out, "vote_velocity")).select(*VELOCITY_COLUMNS)
-    return emitted.unionByName(open_days(spark, cp).select(*VELOCITY_COLUMNS))
+
+def stream_vote_velocity_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the whole feed as a stream and return the days it leaves open."""
+    return open_days(spark, _consumed_velocity(spark, data_dir)[1])

@@ -64,11 +64,12 @@ def test_vote_velocity_across_batches_and_restart(spark, sf001, run_dir):
     _append(parts[2:], src)
     for q in sfeed.run_vote_velocity(spark, src, out, cp, max_files_per_trigger=1):
         q.awaitTermination()
-    emitted = spark.read.schema(sfeed.VELOCITY_SCHEMA).parquet(os.path.join(out, "vote_velocity"))
+    written = spark.read.parquet(os.path.join(out, "vote_velocity"))
+    assert written.groupBy("tconst", "day").count().where("count > 1").count() == 0  # in order, each day comes once
+    emitted = sfeed.emitted_days(spark, out)
     batch = fd.vote_velocity(feed)
     assert emitted.count() > 0
     assert emitted.exceptAll(batch).count() == 0  # every emitted day is final and right
-    assert emitted.groupBy("tconst", "day").count().where("count > 1").count() == 0
     whole = emitted.unionByName(sfeed.open_days(spark, cp).select(*emitted.columns))
     assert whole.exceptAll(batch).count() == 0 and batch.exceptAll(whole).count() == 0
     late = spark.read.parquet(os.path.join(out, "late_feed_rows"))
@@ -76,6 +77,23 @@ def test_vote_velocity_across_batches_and_restart(spark, sf001, run_dir):
     assert late.exceptAll(want_late).count() == 0 and want_late.exceptAll(late).count() == 0
 
 
+def test_vote_velocity_of_files_out_of_order(spark, sf0001, run_dir):
+    feed = read_feed(spark, sf0001)
+    parts = _chunks(feed, "received_at", 4)
+    src, out, cp = (os.path.join(run_dir, "vo", x) for x in ("src", "out", "cp"))
+    for i in (3, 0, 2, 1):
+        _append([parts[i]], src)
+        for q in sfeed.run_vote_velocity(spark, src, out, cp):
+            q.awaitTermination()
+    still_open = sfeed.open_days(spark, cp)
+    got, want = sfeed.emitted_days(spark, out).unionByName(still_open), fd.vote_velocity(feed)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    newest = feed.agg(F.max("observed_at").alias("newest"))
+    want_open = want.join(newest, F.expr("newest <= cast(date_add(day, 3) as timestamp_ntz)")).drop("newest")
+    assert want_open.count() > 0
+    assert still_open.exceptAll(want_open).count() == 0 and want_open.exceptAll(still_open).count() == 0
+
+
 def test_page_ingest_and_crawl_assembly(spark, sf001, run_dir):
     pages = read_pages(spark, sf001)
     parts = _chunks(pages, "fetched_at", 3)
