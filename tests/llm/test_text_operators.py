@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from screenstat.llm import chat, decontaminate, licences, lines, mixing, passages, quality, similarity, substrings, tokens
+from screenstat.llm import chat, components, decontaminate, licences, lines, mixing, passages, quality, similarity, substrings, tokens
 
 WORD = "[^\x20\x09-\x0D]+"
 
@@ -156,3 +156,18 @@ def test_empty_table(spark, documents):
     none = documents.limit(0)
     for operator in (substrings.remove_repeated_strings, passages.remove_repeated_passages, similarity.similar_documents, quality.judge_quality, lines.remove_repeated_lines):
         assert operator(none).count() == 0
+
+
+def test_connected_components(spark):
+    draw = random.Random(5)
+    # Made-up graphs: a long path, a hub, a ring, random links, repeats and a link of a node to itself.
+    edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
+    edges += [(draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(60)] + [(1, 0), (500, 500)]
+    root = {n: n for e in edges for n in e if e[0] != e[1]}
+    for _ in root:
+        for a, b in edges:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == sorted(root.items())
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
