@@ -3,8 +3,9 @@
 A single broken rule says little about a page: a list of prices is full of
 symbols.  It says more when most of its host breaks the same rule.  So rule
 failures are counted for each host, the rates are shrunk towards the average
-of all hosts (a host of two pages can't be judged by them alone), and a
-document goes only if it breaks a rule that its host breaks as a habit.
+of all hosts (a host of two pages can't be judged by them alone), and the rate
+moves the limit for the host's documents: one far beyond a rule goes on any
+host, a borderline one only where the host breaks the rule as a habit.
 """
 
 from __future__ import annotations
@@ -18,57 +19,64 @@ from screenstat.llm import textarrays as ta
 from screenstat.session import checkpointed
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Each rule's condition for failing.
+# Each rule's condition for being {x} times beyond its limit; at 1 the rule is broken.
 RULES = {
-    "symbols": "10 * n_symbols > n_words",
-    "word_length": "word_chars < 3 * n_words or word_chars > 15 * n_words",
-    "repeated_lines": "10 * n_dup_lines > n_words",
-    "repeated_words": "100 * n_repeat_words > 10 * n_words",
-    "few_words": "n_words < 20",
+    "symbols": "10 * n_symbols > {x} * n_words",
+    "word_length": "{x} * word_chars < 3 * n_words or spaced_chars > {x} * 15 * n_words",
+    "repeated_lines": "10 * n_dup_lines > {x} * n_words",
+    "repeated_words": "100 * n_repeat_words > {x} * 10 * n_words",
+    "few_words": "{x} * n_words < 20",
 }
 HOST_SLICES = 64
 BASE_RULE = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _IS_CHARACTER = ~ta.IS_SPACE & (np.arange(256) & 0xC0 != 0x80)  # the first byte of a code point in a word
+# Chinese, Japanese or Thai have no spaces between words, so their characters (three
+# bytes or more) don't make a word too long.
+_IS_SPACED = _IS_CHARACTER & (np.arange(256) < 0xE0)
 _LINE_CODES = np.where(np.arange(256) == 10, np.uint64(0), ta.BYTE_CODES)
 
 
-def judge_quality(documents: DataFrame, most_failing: float = 0.5) -> DataFrame:
+def judge_quality(documents: DataFrame, most_failing: float = 0.5, far: float = 3.0) -> DataFrame:
     """Each document's text counts and whether it is kept.
 
     base_failed marks documents too short or too repetitive on their own.  Of
-    the others, kept is false for those that break one of ``RULES`` whose
-    failure rate at the document's host is above ``most_failing``, after
-    shrinking by a beta prior fitted to all hosts.  The host is the host name
-    in ``source``, or all of it where it is no URL; documents without a source
-    count as one host.  Null and empty texts have zero counts and fail.  Rows
-    without an id are left out, repeated rows count each.  Returns doc_id, the
-    counts, base_failed, kept and host.
+    the others, kept is false for those too far beyond one of ``RULES``: at a
+    host that never breaks the rule, ``far`` times its limit; the more of the
+    host's documents break it, the less, down to the limit itself where their
+    share is ``most_failing``.  Shares are shrunk by a beta prior fitted to all
+    hosts.  The host is the host name in ``source``, or all of it where it is
+    no URL; documents without a source count as one host.  Null and empty texts
+    have zero counts and fail.  Rows without an id are left out, repeated rows
+    count each.  Returns doc_id, the counts, base_failed, kept and host.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("source").cast("string"), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1)), F.lit(""))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), host.alias("host"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    counted = rows.mapInArrow(_count, "doc_id long, host string, " + ", ".join(f"{c} long" for c in COUNTS))
-    counted = checkpointed(counted.withColumns({f"breaks_{name}": F.expr(rule) for name, rule in RULES.items()}))
-    verdicts = host_verdicts(counted, most_failing).where(" or ".join(f"bad_{name}" for name in RULES))
-    # One host may have a large part of all documents, so they meet its verdict in several slices.
-    verdicts = verdicts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_SLICES - 1))))
+    counted = rows.mapInArrow(_count, "doc_id long, host string, " + ", ".join(f"{c} long" for c in (*COUNTS, "spaced_chars")))
+    counted = checkpointed(counted.withColumns({f"breaks_{name}": F.expr(rule.format(x=1)) for name, rule in RULES.items()}))
+    # One host may have a large part of all documents, so they meet its limits in several slices.
     counted = counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(HOST_SLICES)).cast("int"))
-    broken = " or ".join(f"(breaks_{name} and bad_{name})" for name in RULES)
-    judged = counted.join(verdicts, ["host", "part"], "left").withColumn("base_failed", F.expr(BASE_RULE))
-    return judged.select("doc_id", *COUNTS, "base_failed", F.expr(f"not base_failed and not coalesce({broken}, false)").alias("kept"), "host")
+    judged = counted.join(host_limits(counted, most_failing, far), ["host", "part"], "left").withColumn("base_failed", F.expr(BASE_RULE))
+    beyond = " or ".join(f"({rule.format(x=f'limit_{name}')})" for name, rule in RULES.items())
+    return judged.select("doc_id", *COUNTS, "base_failed", F.expr(f"not base_failed and not coalesce({beyond}, false)").alias("kept"), "host")
 
 
-def host_verdicts(counted: DataFrame, most_failing: float) -> DataFrame:
-    """For each host and rule, whether the shrunk failure rate is too high."""
-    hosts = counted.groupBy("host").agg(F.count("*").alias("docs"), *(F.count_if(f"breaks_{name}").alias(name) for name in RULES))
+def host_limits(counted: DataFrame, most_failing: float, far: float) -> DataFrame:
+    """For each host and rule, how many times beyond the rule a document may be.
+
+    Has a row for each slice (``part``) in which the host's documents break a rule.
+    """
+    broken = F.expr(" or ".join(f"breaks_{name}" for name in RULES))
+    hosts = counted.groupBy("host").agg(F.count("*").alias("docs"), F.collect_set(F.when(broken, F.col("part"))).alias("parts"), *(F.count_if(f"breaks_{name}").alias(name) for name in RULES))
     moments = hosts.agg(*(x for name in RULES for x in (F.sum(name) / F.sum("docs"), F.var_pop(F.col(name) / F.col("docs"))))).first()
-    bad = []
+    limits = []
     for i, name in enumerate(RULES):
         mean, spread = moments[2 * i] or 0.0, moments[2 * i + 1] or 0.0
         # Documents' worth of prior evidence: the closer hosts agree, the more.
         weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread > 0 else 1000.0
-        bad.append(((F.col(name) + weight * mean) / (F.col("docs") + weight) > most_failing).alias(f"bad_{name}"))
-    return hosts.select("host", *bad)
+        share = (F.col(name) + weight * mean) / (F.col("docs") + weight)
+        limits.append((1 + (far - 1) * F.greatest(F.lit(0.0), 1 - share / max(most_failing, 1e-9))).alias(f"limit_{name}"))
+    return hosts.select("host", F.explode("parts").alias("part"), *limits)
 
 
 def _count(batches):
@@ -76,8 +84,8 @@ def _count(batches):
         data, offsets = ta.text_bytes(piece.column("text"))
         starts, _, firsts = ta.word_spans(data, offsets)
         summed = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[offsets])
-        columns = [np.diff(firsts), summed(_IS_CHARACTER[data]), summed(_IS_SYMBOL[data]), _repeated_lines(data, offsets, starts), _repeated_words(data, starts, firsts)]
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("host"), *map(pa.array, columns)], ["doc_id", "host", *COUNTS])
+        columns = [np.diff(firsts), summed(_IS_CHARACTER[data]), summed(_IS_SYMBOL[data]), _repeated_lines(data, offsets, starts), _repeated_words(data, starts, firsts), summed(_IS_SPACED[data])]
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("host"), *map(pa.array, columns)], ["doc_id", "host", *COUNTS, "spaced_chars"])
 
 
 def _keyed(docs: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -94,6 +94,17 @@ def test_quality_counts(documents, texts):
     assert found[6].base_failed and found[4].kept
 
 
+def test_junk_goes_on_any_host(spark):
+    # Texts made up for the test: clean ones, ones just beyond the limit for symbols, junk full of symbols, Chinese without spaces.
+    draw = random.Random(6)
+    prose = lambda marks: " ".join("".join(draw.choices("abcdefgh", k=5)) + "#" * (i < marks) for i in range(100))
+    rows = [(i, prose(0), "clean") for i in range(200)] + [(1000 + i, prose(15), "odd") for i in range(200)]
+    rows += [(500, prose(15), "clean"), (501, prose(60), "clean"), (502, "\n".join("\u4e2d\u6587" * (30 + i) for i in range(30)), "clean")]
+    rows += [(503, " ".join("".join(draw.choices("abcdefgh", k=80)) for _ in range(30)), "clean"), (1500, prose(0), "odd")]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == {501, 503, *range(1000, 1200)}
+
+
 def test_benchmark_matches_reordered_passages(spark, documents, texts):
     item = texts[4].split()[:40]
     moved = " ".join(texts[20 + 3].split()[:5] + item[20:] + ["between"] + item[:20])
