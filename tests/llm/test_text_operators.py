@@ -150,6 +150,16 @@ def test_later_line_runs_go(spark):
     assert found == {1: (0, "a\nb\nc\nd\ne"), 2: (4, "x\ny"), 3: (0, "b\nx"), 4: (0, None), 5: (0, ""), 6: (4, "p\nq\nr\ns")}
 
 
+def test_long_repeats_of_few_lines_go(spark):
+    # Paragraphs made up for the test.
+    long, other, half, rest = ("".join(random.Random(i).choices("abcdefg ", k=n)).strip() + "." for i, n in enumerate((300, 300, 70, 70)))
+    rows = [(1, long), (2, f"{half}\n{rest}\nend"), (3, f"new\n{long} \n{half}\nmore"), (4, f"{half}\n{rest}"), (5, long), (6, "short"), (7, "short"), (8, "short\nnew")]
+    rows += [(9, f"{other}\nx\n{other}"), (10, " \n"), (11, " \n"), (12, f"{half}\nsolo"), (13, f"{long}\n{other}\ny")]
+    found = {r.doc_id: (r.n_removed, r.kept_text) for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    changed = {3: (1, f"new\n{half}\nmore"), 4: (2, ""), 5: (1, ""), 7: (1, ""), 9: (1, f"{other}\nx"), 13: (2, "y")}
+    assert found == {i: (0, t) for i, t in rows} | changed
+
+
 def test_snapshots_collapse(spark):
     # Chat turns made up for the test; 2 is an early snapshot of 1, 3 a copy of it.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 1, "assistant", "hello"), (2, 0, "user", "hi"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"), (4, 0, "user", None)]
