@@ -37,8 +37,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources uses them."""
-    uses = mix_sources(docs).groupBy("doc_id").agg(F.max("epoch").alias("uses_of_doc"))
+    """Every document, those of smaller sources repeated as the mix of sources uses them."""
+    uses = mix_sources(docs, use_all=True).groupBy("doc_id").agg(F.max("epoch").alias("uses_of_doc"))
     used = docs.join(uses, "doc_id").withColumn("use_of_doc", F.explode(F.sequence(F.lit(1).cast("long"), "uses_of_doc")))
     return used.select(docs.columns)
 

@@ -19,12 +19,14 @@ WORD = r"[^ \t-\r]+"
 BLOCK_TOKENS = 200_000
 
 
-def mix_sources(documents: DataFrame, balance: float = 0.97, most_repeats: float = 4.0, budget: int | None = None, seed: int = 1) -> DataFrame:
+def mix_sources(documents: DataFrame, balance: float = 0.97, most_repeats: float = 4.0, budget: int | None = None, seed: int = 1, use_all: bool = False) -> DataFrame:
     """Choose documents, some more than once, so that sources get their weights.
 
     ``balance`` is the wanted entropy of the weights as a share of the largest
     possible; no source gives more than ``most_repeats`` times its tokens.
-    ``budget`` counts tokens (words) and is all the corpus has by default.
+    ``budget`` counts tokens (words) and is all the corpus has by default, so
+    a source with more than its weight is used in part.  With ``use_all`` there
+    is no budget: the largest source is used once and smaller ones more often.
     Returns a row for each use of a document: doc_id, source, n_tokens, epoch
     (1 for its first use) and turn; reading by epoch and turn visits whole
     blocks of documents in an order drawn anew for each epoch.  A source ends
@@ -43,7 +45,7 @@ def mix_sources(documents: DataFrame, balance: float = 0.97, most_repeats: float
         ).where("doc_id is not null")
     )
     totals = counted.groupBy("group").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    weights = source_weights(totals, balance, most_repeats, budget)
+    weights = source_weights(totals, balance, most_repeats, budget, use_all)
     block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("tokens") / BLOCK_TOKENS))
     dealt = counted.join(weights, "group").withColumn("block", block)
     blocks = dealt.groupBy("group", "block").agg(F.sum("n_tokens").alias("size"), F.first("wanted").alias("wanted"), F.first("tokens").alias("tokens"))
@@ -59,13 +61,17 @@ def mix_sources(documents: DataFrame, balance: float = 0.97, most_repeats: float
     return used.select("doc_id", "source", "n_tokens", "epoch", F.xxhash64(F.lit(seed), "epoch", "group", "block").alias("turn"))
 
 
-def source_weights(totals: DataFrame, balance: float, most_repeats: float, budget: int | None) -> DataFrame:
+def source_weights(totals: DataFrame, balance: float, most_repeats: float, budget: int | None, use_all: bool = False) -> DataFrame:
     """``totals`` (group, tokens) with the tokens wanted of each group."""
     # Groups of nearly the same size count together, so few rows come here however many groups there are.
-    sizes = totals.groupBy(F.round(F.log("tokens"), 2).alias("size")).agg(F.count("*").alias("n"), F.sum("tokens").alias("tokens")).collect()
+    sizes = totals.groupBy(F.round(F.log("tokens"), 2).alias("size")).agg(F.count("*").alias("n"), F.sum("tokens").alias("tokens"), F.max("tokens").alias("largest")).collect()
     if not sizes:
         return totals.withColumn("wanted", F.col("tokens").cast("double"))
     groups = [(row.n, row.tokens / row.n) for row in sizes]
+    if use_all:
+        exponent = mixing_exponent(groups, balance, most_repeats, None)
+        repeats = F.pow(F.lit(float(max(row.largest for row in sizes))) / F.col("tokens"), F.lit(1 - exponent))
+        return totals.withColumn("wanted", F.col("tokens") * F.greatest(F.lit(1.0), F.least(repeats, F.lit(float(most_repeats)))))
     budget = budget or sum(n * tokens for n, tokens in groups)
     exponent = mixing_exponent(groups, balance, most_repeats, budget)
     norm = totals.agg(F.sum(F.pow("tokens", F.lit(exponent)))).first()[0]
@@ -73,8 +79,8 @@ def source_weights(totals: DataFrame, balance: float, most_repeats: float, budge
     return totals.withColumn("wanted", F.least(wanted, F.col("tokens") * F.lit(float(most_repeats))))
 
 
-def mixing_exponent(groups: list[tuple[int, float]], balance: float, most_repeats: float, budget: float) -> float:
-    """The exponent for groups given as (how many, tokens of each)."""
+def mixing_exponent(groups: list[tuple[int, float]], balance: float, most_repeats: float, budget: float | None) -> float:
+    """The exponent for groups given as (how many, tokens of each); without a budget, for using all of each."""
 
     def weights(x: float) -> list[tuple[int, float, float]]:
         norm = sum(n * tokens**x for n, tokens in groups)
@@ -84,7 +90,9 @@ def mixing_exponent(groups: list[tuple[int, float]], balance: float, most_repeat
         return -sum(n * w * math.log(w) for n, _, w in weights(x)) >= balance * math.log(sum(n for n, _ in groups))
 
     def too_often(x: float) -> bool:
-        return any(w * budget > most_repeats * tokens for _, tokens, w in weights(x))
+        shares = weights(x)
+        total = budget or max(tokens / w for _, tokens, w in shares)
+        return any(w * total > most_repeats * tokens for _, tokens, w in shares)
 
     exponent = _boundary(balanced)
     return max(exponent, _boundary(too_often)) if too_often(exponent) else exponent

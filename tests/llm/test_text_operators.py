@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from screenstat.llm import chat, components, decontaminate, licences, lines, mixing, passages, quality, similarity, substrings, tokens
 
 WORD = "[^\x20\x09-\x0D]+"
@@ -144,6 +145,16 @@ def test_mixing_respects_balance_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_balancing_keeps_every_document(spark):
+    # One source has a third of all words, twenty others have the rest.
+    rows = [(i, "word " * 50, "big" if i < 500 else f"small{i % 20}") for i in range(1500)]
+    used = corpus_pipeline.balance_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    uses = {r.doc_id: r["count"] for r in used.groupBy("doc_id").count().collect()}
+    assert uses.keys() == set(range(1500))
+    assert {uses[i] for i in range(500)} == {1}
+    assert 2 <= min(uses[i] for i in range(500, 1500)) and max(uses.values()) <= 4
+
+
 def test_later_line_runs_go(spark):
     rows = [(1, "a\nb\nc\nd\ne"), (2, "x\nb\nc\nd\ne\ny"), (3, "b\nx"), (4, None), (5, ""), (6, "p\nq\nr\ns\np\nq\nr\ns")]
     found = {r.doc_id: (r.n_removed, r.kept_text) for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
