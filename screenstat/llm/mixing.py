@@ -48,7 +48,8 @@ def mix_sources(documents: DataFrame, balance: float = 0.97, most_repeats: float
     weights = source_weights(totals, balance, most_repeats, budget, use_all)
     block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("tokens") / BLOCK_TOKENS))
     dealt = counted.join(weights, "group").withColumn("block", block)
-    blocks = dealt.groupBy("group", "block").agg(F.sum("n_tokens").alias("size"), F.first("wanted").alias("wanted"), F.first("tokens").alias("tokens"))
+    # Written out, so that only a row for each block is gathered by source below.
+    blocks = checkpointed(dealt.groupBy("group", "block").agg(F.sum("n_tokens").alias("size"), F.first("wanted").alias("wanted"), F.first("tokens").alias("tokens")))
     # The last epoch takes blocks in its own order until the budget is used up.
     last = F.floor(F.col("wanted") / F.col("tokens"))
     order = Window.partitionBy("group").orderBy(F.xxhash64(F.lit(seed), last + 1, "group", "block"), "block")
@@ -57,6 +58,9 @@ def mix_sources(documents: DataFrame, balance: float = 0.97, most_repeats: float
     within = Window.partitionBy("group", "block").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     used = dealt.select("doc_id", "source", "group", "n_tokens", "block").join(blocks, ["group", "block"])
     used = used.withColumn("uses", F.col("whole") + (F.sum("n_tokens").over(within) <= F.col("left")).cast("long")).where("uses > 0")
+    # Sources without any word have no weight; their documents are used once.
+    wordless = counted.join(totals, "group", "left_anti").select("doc_id", "source", "group", "n_tokens", F.lit(0).cast("long").alias("block"), F.lit(1).cast("long").alias("uses"))
+    used = used.select(wordless.columns).unionAll(wordless)
     used = used.select("doc_id", "source", "group", "n_tokens", "block", F.explode(F.sequence(F.lit(1).cast("long"), "uses")).alias("epoch"))
     return used.select("doc_id", "source", "n_tokens", "epoch", F.xxhash64(F.lit(seed), "epoch", "group", "block").alias("turn"))
 

@@ -28,24 +28,28 @@ from screenstat.llm import exchange
 from screenstat.llm import textarrays as ta
 from screenstat.session import checkpoint_root
 
-BLOCKS = "part int, before long, n_tokens long, docs array<long>, sizes array<long>, levels array<struct<chunks binary, more binary, ranks binary>>"
+BLOCKS = "part int, before long, n_tokens long, docs array<long>, uses array<long>, sizes array<long>, levels array<struct<chunks binary, more binary, ranks binary>>"
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
-_BLOCKS = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("levels", pa.list_(_LEVEL))])
+_BLOCKS = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("docs", pa.list_(pa.int64())), ("uses", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("levels", pa.list_(_LEVEL))])
+WORDS_AT_ONCE = 10_000  # the tokenizer needs a lot of memory for each word of one call
 STRETCH = 64  # bytes of a bitmap between two entries of its directory
 # Marks that start a token of their own after a letter: all but the apostrophe of
 # contractions and the bar inside special tokens.
 _MARKS = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"))
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
+def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, uses: str | None = None) -> None:
     """Encode every text and write its ids, closed by ``end_id``, to ``path``.
 
     ``tokenizer_file`` is a tokenizer of the tokenizers library that splits at
     white space and drops it, read on the driver.  Null and empty texts have
     the closing id alone.  Rows without an id are left out; rows that repeat
-    an id are written one after the other.  Other columns are ignored.
+    an id are written one after the other.  ``uses`` names a column that says
+    how often a document is trained on; it is stored beside the ids, which are
+    written once.  Other columns are ignored.
     """
-    rows = exchange.text_rows(documents)
+    count = F.col(uses).cast("long") if uses else F.lit(1).cast("long")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), count.alias("uses")).where("doc_id is not null")
     # Larger parts have more words in common, and each distinct word is encoded once in a part.
     parts = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
@@ -53,14 +57,14 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Each written document with ``start``, the number of ids before it,
-    n_tokens and ``ids``, its ids as little-endian unsigned 32-bit integers."""
+    """Each written document with ``uses``, ``start``, the number of ids before
+    it, n_tokens and ``ids``, its ids as little-endian unsigned 32-bit integers."""
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # One row for each writing task, so the running sum is short and safe to broadcast.
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
-    read = blocks.drop("n_tokens").mapInArrow(_read_blocks, "part int, doc_id long, place long, n_tokens long, ids binary")
-    return read.join(F.broadcast(earlier), "part").select("doc_id", (F.col("earlier") + F.col("place")).alias("start"), "n_tokens", "ids")
+    read = blocks.drop("n_tokens").mapInArrow(_read_blocks, "part int, doc_id long, uses long, place long, n_tokens long, ids binary")
+    return read.join(F.broadcast(earlier), "part").select("doc_id", "uses", (F.col("earlier") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 class Encoder:
@@ -112,7 +116,8 @@ class Encoder:
             self.known = np.insert(self.known, at_known[new], codes[new])
             self.place = np.insert(self.place, at_known[new], place[new])
             n = int(plain.sum())
-            self._encode_plain(words[:n])
+            for a in range(0, n, WORDS_AT_ONCE):
+                self._encode_plain(words[a : min(a + WORDS_AT_ONCE, n)])
             self._encode_each(words[n:])
         word = place[which]
         lengths = self.ends[word + 1] - self.ends[word]
@@ -188,7 +193,7 @@ def _blocks(batches, tokenizer: str, end_id: int):
     encoder, before = Encoder(tokenizer), 0
     for piece in ta.pieces(batches):
         ids, sizes = encoder.encode(piece.column("text"), end_id)
-        row = (TaskContext.get().partitionId(), before, len(ids), piece.column("doc_id").to_numpy(), sizes, coded(ids))
+        row = (TaskContext.get().partitionId(), before, len(ids), piece.column("doc_id").to_numpy(), piece.column("uses").to_numpy(), sizes, coded(ids))
         yield exchange.packed([row], _BLOCKS)
         before += len(ids)
 
@@ -200,18 +205,18 @@ def _read_blocks(batches):
             ids = decoded(row["levels"]).astype("<u4").tobytes()
             ends = np.cumsum([0, *row["sizes"]])
             own = [ids[4 * a : 4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array([row["part"]] * len(own), pa.int32()), pa.array(row["docs"], pa.int64()), pa.array(ends[:-1] + row["before"]), pa.array(row["sizes"], pa.int64()), pa.array(own, pa.binary())], ["part", "doc_id", "place", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([row["part"]] * len(own), pa.int32()), pa.array(row["docs"], pa.int64()), pa.array(row["uses"], pa.int64()), pa.array(ends[:-1] + row["before"]), pa.array(row["sizes"], pa.int64()), pa.array(own, pa.binary())], ["part", "doc_id", "uses", "place", "n_tokens", "ids"])
 
 
-def token_file(spark: SparkSession, documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def token_file(spark: SparkSession, documents: DataFrame, tokenizer_file: str | None = None, uses: str | None = None) -> DataFrame:
     """Write the documents' token ids to a new folder beside the session's
-    checkpoints, read them back, and return each document's place, length and
-    checksum."""
+    checkpoints, read them back, and return each document's uses, place,
+    length and checksum."""
     path = os.path.join(checkpoint_root(spark), "token-blocks", uuid.uuid4().hex)
-    write_tokens(documents, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
-    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    write_tokens(documents, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, uses)
+    return read_tokens(spark, path).select("doc_id", "uses", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as written."""
-    return token_file(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return token_file(spark, spark.read.parquet(f"{data_dir}/documents.parquet")).drop("uses")

@@ -155,6 +155,22 @@ def test_balancing_keeps_every_document(spark):
     assert 2 <= min(uses[i] for i in range(500, 1500)) and max(uses.values()) <= 4
 
 
+def test_repeated_documents_are_written_once(spark):
+    rows = [(1, "one two"), (2, None), (1, "one two"), (3, "three"), (1, "one two"), (1, "another text under the same id")]
+    found = corpus_pipeline.write_token_ids(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id, r.epoch) for r in found) == [(1, 1), (1, 1), (1, 2), (1, 3), (2, 1), (3, 1)]
+    places = {(r.doc_id, r.start, r.n_tokens, r.ids_crc32) for r in found}
+    assert len(places) == 4 and max(start + n for _, start, n, _ in places) == sum(n for _, _, n, _ in places)
+    turns = [r.turn for r in found if r.doc_id == 1]
+    assert len(set(turns)) == 3
+
+
+def test_sources_without_words_stay(spark):
+    rows = [(1, "some words", "a"), (2, None, "b"), (3, " ", "b"), (4, "", None)]
+    used = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), use_all=True).collect()
+    assert sorted((r.doc_id, r.source, r.epoch) for r in used) == [(1, "a", 1), (2, "b", 1), (3, "b", 1), (4, None, 1)]
+
+
 def test_later_line_runs_go(spark):
     rows = [(1, "a\nb\nc\nd\ne"), (2, "x\nb\nc\nd\ne\ny"), (3, "b\nx"), (4, None), (5, ""), (6, "p\nq\nr\ns\np\nq\nr\ns")]
     found = {r.doc_id: (r.n_removed, r.kept_text) for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
