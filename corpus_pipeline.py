@@ -38,14 +38,20 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, those of smaller sources repeated as the mix of sources uses them."""
-    uses = mix_sources(docs, use_all=True).groupBy("doc_id").agg(F.max("epoch").alias("uses_of_doc"))
-    used = docs.join(uses, "doc_id").withColumn("use_of_doc", F.explode(F.sequence(F.lit(1).cast("long"), "uses_of_doc")))
-    return used.select(docs.columns)
+    uses = mix_sources(docs, use_all=True).groupBy("doc_id").agg(F.max("epoch").alias("n")).select(F.col("doc_id").alias("used_id"), F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    return docs.join(uses, docs.doc_id == uses.used_id).select(*[docs[c] for c in docs.columns])
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document's ids lie in the written token file."""
-    return token_file(spark, docs)
+    """Where the ids of each use of a document lie in the written token file.
+
+    Ids are written once, however often the mix repeats a document.  Training
+    reads the uses by epoch and turn, so each epoch has an order of its own
+    and a document's uses lie apart.
+    """
+    once = docs.groupBy("doc_id", F.xxhash64("text")).agg(F.first("text").alias("text"), F.count("*").alias("uses"))
+    used = token_file(spark, once, uses="uses").withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), "uses")))
+    return used.select("doc_id", "epoch", F.xxhash64("epoch", "doc_id").alias("turn"), "start", "n_tokens", "ids_crc32")
 
 
 STAGES = [
