@@ -191,7 +191,7 @@ def id_at(levels: list[dict], place: int) -> int:
 
 def _blocks(batches, tokenizer: str, end_id: int):
     encoder, before = Encoder(tokenizer), 0
-    for piece in ta.pieces(batches):
+    for piece in ta.pieces(batches, 500_000):
         ids, sizes = encoder.encode(piece.column("text"), end_id)
         row = (TaskContext.get().partitionId(), before, len(ids), piece.column("doc_id").to_numpy(), piece.column("uses").to_numpy(), sizes, coded(ids))
         yield exchange.packed([row], _BLOCKS)
