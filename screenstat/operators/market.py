@@ -156,7 +156,7 @@ def genre_cohorts_from(profile: DataFrame) -> DataFrame:
 _STATS = ("n_full", "mean_full", "votes_full", "n_hc", "mean_hc", "votes_hc")
 
 
-def _dense_bins(profile: DataFrame, dim: str, spec: BinSpec, label_name: str) -> DataFrame:
+def dense_bins(profile: DataFrame, dim: str, spec: BinSpec, label_name: str) -> DataFrame:
     """All bins of ``spec`` for one dimension, in bin order, with the
     dimension's qualifying-row totals.
 
@@ -198,7 +198,7 @@ def decade_summary(titles: DataFrame) -> DataFrame:
 
 
 def runtime_bin_summary(titles: DataFrame, spec: BinSpec = MARKET_RUNTIME_BINS) -> DataFrame:
-    d = _dense_bins(market_profile(titles, dims=("runtime",), runtime_bins=spec), "runtime", spec, "runtime_bin")
+    d = dense_bins(market_profile(titles, dims=("runtime",), runtime_bins=spec), "runtime", spec, "runtime_bin")
     return d.where(F.col("input_full") > 0).orderBy("bin_pos").select(
         "runtime_bin",
         F.col("n_full").alias("title_count"),
@@ -208,7 +208,7 @@ def runtime_bin_summary(titles: DataFrame, spec: BinSpec = MARKET_RUNTIME_BINS)
 
 
 def votes_bin_summary(titles: DataFrame, spec: BinSpec = MARKET_VOTES_BINS) -> DataFrame:
-    d = _dense_bins(market_profile(titles, dims=("votes",), votes_bins=spec), "votes", spec, "votes_bin")
+    d = dense_bins(market_profile(titles, dims=("votes",), votes_bins=spec), "votes", spec, "votes_bin")
     return d.where(F.col("input_full") > 0).orderBy("bin_pos").select(
         "votes_bin", F.col("n_full").alias("title_count"), F.col("mean_full").alias("mean_rating")
     )
@@ -312,7 +312,7 @@ def compare_decades(titles: DataFrame, hc_threshold: int = HC_THRESHOLD) -> Data
 
 
 def _compare_bins_from(profile: DataFrame, dim: str, spec: BinSpec, label_name: str) -> DataFrame:
-    d = _dense_bins(profile, dim, spec, label_name)
+    d = dense_bins(profile, dim, spec, label_name)
     return (
         d.where((F.col("input_full") > 0) & (F.col("input_hc") > 0))
         .select(
