@@ -80,7 +80,7 @@ def read_saved_pages(spark: SparkSession, folder: str, crawl_id: int | None = No
     the file name (``page_0003.json`` is page 3) and the fetch time is the
     file's modification time.  Files are read in parallel, one row each.
     """
-    df = spark.read.option("wholetext", True).text(folder)
+    df = spark.read.text(folder, wholetext=True)
     name = F.col("_metadata.file_name")
     return df.select(
         F.lit(crawl_id).cast("bigint").alias("crawl_id"),
