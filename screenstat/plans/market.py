@@ -185,8 +185,7 @@ def build_titles(
     b, r = cat.clean_basics(raw_b), cat.clean_ratings(raw_r)
     merged = cat.merge_titles(b, r, how)
     titles = cat.filter_sparse_titles(merged, max_missing_fields)
-    path = sinks.output_path(out_dir, "titles")
-    sinks.write_if_absent(titles, path, force=force)
+    path = sinks.write_if_absent(titles, sinks.output_path(out_dir, "titles"), force=force)
     audit = cat.merge_audit(b, r, merged, titles, how, max_missing_fields).first().asDict()
     audit["elapsed_seconds"] = round(time.time() - started, 3)
     sinks.write_document(spark, audit, sinks.output_path(out_dir, "merge_summary"), force=True)
@@ -212,14 +211,13 @@ def run_market_analysis(spark: SparkSession, data_dir: str, out_dir: str, force:
         "subset_comparison": mk.subset_comparison,
         "robustness_summary": mk.robustness_summary,
     }
-    counts = {}
+    counts, written = {}, {}
     for name, build in builders.items():
-        path = sinks.output_path(out_dir, "market", name)
-        sinks.write_parquet(build(titles), path, force=force)
-        counts[name] = spark.read.parquet(path).count()
+        written[name] = spark.read.parquet(sinks.write_parquet(build(titles), sinks.output_path(out_dir, "market", name), force=force))
+        counts[name] = written[name].count()
     counts["titles"] = titles.count()
     sinks.write_document(spark, {"rows": counts}, sinks.output_path(out_dir, "market_summary"), force=True)
-    return spark.read.parquet(sinks.output_path(out_dir, "market", "robustness_summary"))
+    return written["robustness_summary"]
 
 
 def clean_merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:

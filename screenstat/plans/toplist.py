@@ -201,17 +201,12 @@ def run_top_list_analysis(
     """
     base = sinks.output_path(out_dir, "top_list")
     raw = run_pages_to_ranked_list(spark, data_dir, out_dir, force=force)
-    cleaned_path = sinks.output_path(base, "lists")
-    sinks.write_parquet(tl.clean_ranked_list(raw), cleaned_path, force=force)
-    lists = spark.read.parquet(cleaned_path)
+    lists = spark.read.parquet(sinks.write_parquet(tl.clean_ranked_list(raw), sinks.output_path(base, "lists"), force=force))
     sinks.write_json(tl.cleaning_audit(raw, lists), sinks.output_path(base, "cleaning_summary"), force=True)
     titles = spark.read.parquet(titles_path) if titles_path else titles_from(spark, data_dir)
-    enriched_path = sinks.output_path(base, "enriched")
-    sinks.write_parquet(tl.enrich_top_list(lists, titles), enriched_path, force=force)
-    enriched = spark.read.parquet(enriched_path)
-    for name, frame in top_list_frames(lists, enriched, titles).items():
-        sinks.write_parquet(frame, sinks.output_path(base, name), force=force)
-    audit = spark.read.parquet(sinks.output_path(base, "analysis_audit"))
+    enriched = spark.read.parquet(sinks.write_parquet(tl.enrich_top_list(lists, titles), sinks.output_path(base, "enriched"), force=force))
+    written = {name: sinks.write_parquet(frame, sinks.output_path(base, name), force=force) for name, frame in top_list_frames(lists, enriched, titles).items()}
+    audit = spark.read.parquet(written["analysis_audit"])
     sinks.write_json(audit, sinks.output_path(base, "analysis_audit_json"), force=True)
     return enriched
 

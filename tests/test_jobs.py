@@ -10,6 +10,7 @@ import pytest
 from screenstat.plans import market as pm
 from screenstat.plans import toplist as pt
 from screenstat.sources import sinks
+from screenstat.sources.published import PublishedTables
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def test_market_outputs(spark, out):
 
 def test_crawl_and_top_list_outputs(spark, out):
     crawl = os.path.join(out, "crawl")
-    assert spark.read.parquet(os.path.join(crawl, "raw_ranked_lists")).count() > 0
+    assert PublishedTables(spark, crawl).read("raw_ranked_lists").count() > 0
     for name in ("fetch_summary", "page_audit_totals"):
         assert spark.read.json(os.path.join(crawl, name)).count() > 0
     spark.read.parquet(os.path.join(crawl, "quarantine"))

@@ -25,6 +25,17 @@ def test_unfinished_output_is_written_again(spark, scratch):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_files_of_a_failed_commit_do_not_count(spark, scratch):
+    path = os.path.join(scratch, "half-committed")
+    spark.range(3).write.parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+    assert sinks.finished_at(spark, path) is None
+    again = sinks.write_if_absent(spark.range(3), path)
+    assert spark.read.parquet(again).count() == 3
+    assert spark.read.parquet(sinks.write_if_absent(spark.range(9), path)).count() == 3
+    assert spark.read.parquet(sinks.finished_at(spark, path)).count() == 3
+
+
 def test_fixed_rows_without_titles(spark, sf0001):
     none = market_plans.titles_from(spark, sf0001).limit(0)
     assert market.subset_comparison(none).count() == 2
