@@ -231,3 +231,33 @@ def daily_active_titles(feed: DataFrame, method: str = "exact", rsd: float = 0.0
         agg = F.count_distinct("tconst")
     return rows.groupBy("day").agg(agg.cast("bigint").alias("titles_est")).orderBy("day")
 
+
+
+def rating_periods(feed: DataFrame) -> DataFrame:
+    """Each title's periods of equal rating, with votes at start and end.
+
+    Of rows with the same title and observed_at the last received counts, then
+    the one with most votes, then the highest rating.  A title may have a large
+    part of all rows, so runs of equal ratings are first joined within each
+    hour; only what is left of them meets in one task per title.
+    """
+    one = usable(feed).groupBy("tconst", "observed_at").agg(F.max(F.struct("received_at", "numVotes", "averageRating")).alias("_w"))
+    rows = one.select(
+        "tconst", F.col("_w.averageRating").alias("averageRating"), F.col("observed_at").alias("valid_from"),
+        F.col("_w.numVotes").alias("first_votes"), F.col("_w.numVotes").alias("last_votes"), F.lit(1).cast("bigint").alias("observations"),
+    )
+    hourly = _joined_runs(rows.withColumn("_hour", F.date_trunc("hour", "valid_from")), ["tconst", "_hour"]).drop("_hour")
+    periods = _joined_runs(hourly, ["tconst"])
+    until = F.lead("valid_from").over(Window.partitionBy("tconst").orderBy("valid_from"))
+    return periods.select("tconst", "averageRating", "valid_from", until.alias("valid_to"), "first_votes", "last_votes", "observations")
+
+
+def _joined_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs of each key, in order of valid_from, with neighbours of equal rating joined."""
+    order = Window.partitionBy(*keys).orderBy("valid_from")
+    starts = runs.withColumn("_new", (~F.col("averageRating").eqNullSafe(F.lag("averageRating").over(order))).cast("int"))
+    grouped = starts.withColumn("_run", F.sum("_new").over(order)).groupBy(*keys, "_run", "averageRating")
+    return grouped.agg(
+        F.min("valid_from").alias("valid_from"), F.min_by("first_votes", "valid_from").alias("first_votes"),
+        F.max_by("last_votes", "valid_from").alias("last_votes"), F.sum("observations").alias("observations"),
+    ).drop("_run")

@@ -422,9 +422,10 @@ def strategy_recommendations(
     return out.withColumn("reason", reason).orderBy("crawl_id", "recommendation_key")
 
 
-def analysis_audit(lists: DataFrame, enriched: DataFrame, thresholds: DataFrame) -> DataFrame:
+def analysis_audit(lists: DataFrame, enriched: DataFrame, thresholds: DataFrame, left_out: tuple[str, ...] = ()) -> DataFrame:
     """Per crawl: rows in and out, the rounded thresholds and the analyses
-    skipped for lack of data, all from one aggregate over the enriched rows."""
+    skipped for lack of data, all from one aggregate over the enriched rows.
+    ``left_out`` names analyses that the whole run has to skip."""
     has = enriched.groupBy("crawl_id").agg(
         F.count("*").alias("rows_enriched"),
         F.count_if(F.col("decade").isNotNull() & F.col("averageRating").isNotNull()).alias("_dec"),
@@ -439,6 +440,7 @@ def analysis_audit(lists: DataFrame, enriched: DataFrame, thresholds: DataFrame)
         F.when(F.coalesce("_rt", F.lit(0)) == 0, F.lit("core_runtime_panel")),
         F.when(F.coalesce("_rtb", F.lit(0)) == 0, F.lit("runtime_bin_analysis")),
         F.when(F.coalesce("_gen", F.lit(0)) == 0, F.lit("genre_structure")),
+        *map(F.lit, left_out),
     ))
     return j.select(
         "crawl_id",

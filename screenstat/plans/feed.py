@@ -8,6 +8,7 @@ from screenstat.operators import catalogue as cat
 from screenstat.operators import feed as fd
 from screenstat.session import output_root
 from screenstat.sources import sinks
+from screenstat.sources.published import PublishedTables
 from screenstat.sources.snapshots import SnapshotTable
 from screenstat.sources.tables import read_feed, read_ratings
 
@@ -78,3 +79,29 @@ def upsert_ratings_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         table.write(state)
     version = merge_feed_into_ratings(spark, path, base_from(spark, data_dir), read_feed(spark, data_dir))
     return table.read(version).select("tconst", "averageRating", "numVotes", "updated_at")
+
+
+def add_to_history(spark: SparkSession, root: str, feed: DataFrame) -> PublishedTables:
+    """Apply feed rows to the rating history published under ``root``.
+
+    A late row can split a period or join two, so the observations behind the
+    periods are kept with them.  Only titles with new rows are worked out
+    again.  The outcome doesn't depend on how the feed is cut or ordered, and
+    rows that come again change nothing.
+    """
+    tables = PublishedTables(spark, root)
+    new = fd.usable(feed).select(*fd.FEED_COLUMNS)
+    if "rating_history" not in tables.folders():
+        tables.publish({"observations": new, "rating_history": fd.rating_periods(new)})
+        return tables
+    touched = new.select("tconst").distinct()
+    periods = fd.rating_periods(tables.read("observations").join(touched, "tconst", "left_semi").unionByName(new))
+    history = tables.read("rating_history").join(touched, "tconst", "left_anti").unionByName(periods)
+    tables.publish({"observations": new, "rating_history": history}, {"observations": "append", "rating_history": "replace"})
+    return tables
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title's periods of equal rating over the whole feed."""
+    root = sinks.output_path(output_root(spark, data_dir), "history")
+    return add_to_history(spark, root, read_feed(spark, data_dir)).read("rating_history")

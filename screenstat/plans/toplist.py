@@ -181,7 +181,7 @@ def top_list_frames(lists: DataFrame, enriched: DataFrame, titles: DataFrame | N
         "core_profile_long": tl.core_profile_long(profile),
         "top_decade_hotspots": tl.top_decade_hotspots(enriched),
         "strategy_recommendations": tl.strategy_recommendations(enriched, penetration, runtime, thresholds),
-        "analysis_audit": tl.analysis_audit(lists, enriched, thresholds),
+        "analysis_audit": tl.analysis_audit(lists, enriched, thresholds, () if titles is not None else ("genre_penetration",)),
     }
     if penetration is not None:
         frames["genre_penetration"] = penetration
@@ -211,6 +211,25 @@ def run_top_list_analysis(
     return enriched
 
 
+def run_standalone_analysis(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
+    """The top-list job without a catalogue, over the lists of all crawls.
+
+    Writes the prepared lists and the summaries that need nothing else under
+    ``out_dir/standalone``; the audit names genre penetration as skipped.
+    Returns the core-winner profile as stored.
+    """
+    base = sinks.output_path(out_dir, "standalone")
+    lists = spark.read.parquet(sinks.write_parquet(every_list_from(spark, data_dir), sinks.output_path(base, "lists"), force=force))
+    prepared = spark.read.parquet(sinks.write_parquet(tl.prepare_top_list(lists), sinks.output_path(base, "prepared"), force=force))
+    written = {name: sinks.write_parquet(frame, sinks.output_path(base, name), force=force) for name, frame in top_list_frames(lists, prepared, None).items()}
+    return spark.read.parquet(written["core_winner_profile"])
+
+
+def standalone_top_list_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How core winners differ from the other titles of each crawl, by what the crawls say alone."""
+    return run_standalone_analysis(spark, data_dir, output_root(spark, data_dir), force=True)
+
+
 def top_list_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_top_list_analysis(spark, data_dir, output_root(spark, data_dir), force=True)
 

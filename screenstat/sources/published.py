@@ -39,25 +39,26 @@ class PublishedTables:
             raise FileNotFoundError(f"{name} is not published under {self.root}")
         return self.spark.read.parquet(*folders[name])
 
-    def publish(self, tables: dict[str, DataFrame], mode: str = "replace") -> dict[str, int]:
+    def publish(self, tables: dict[str, DataFrame], mode: str | dict[str, str] = "replace") -> dict[str, int]:
         """Write ``tables`` and commit them together; returns the rows written
         for each, counted while writing.
 
         ``replace`` puts them in place of tables of the same names, ``append``
-        adds rows to those, ``fail`` refuses names that are taken.  Other
-        tables stay as they are.
+        adds rows to those, ``fail`` refuses names that are taken.  Each table
+        can have a mode of its own.  Other tables stay as they are.
         """
-        if mode not in MODES:
+        modes = {name: mode if isinstance(mode, str) else mode[name] for name in tables}
+        if not set(modes.values()) <= set(MODES):
             raise ValueError(f"mode must be one of {sorted(MODES)}")
         current = {name: [os.path.relpath(f, self.root) for f in folders] for name, folders in self.folders().items()}
-        if mode == "fail" and (taken := sorted(set(tables) & set(current))):
+        if taken := sorted(name for name in current if modes.get(name) == "fail"):
             raise FileExistsError(f"already published: {taken}")
         rows = {}
         for name, df in tables.items():
             folder, counted = os.path.join(name, uuid.uuid4().hex), Observation()
             df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(os.path.join(self.root, folder))
             rows[name] = counted.get["rows"]
-            current[name] = [*(current.get(name, []) if mode == "append" else []), folder]
+            current[name] = [*(current.get(name, []) if modes[name] == "append" else []), folder]
         self.commits.write(self.spark.createDataFrame(sorted(current.items()), "table_name string, folders array<string>").coalesce(1))
         return rows
 

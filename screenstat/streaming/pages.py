@@ -152,6 +152,8 @@ def completed_lists(parsed: DataFrame, crawls: DataFrame) -> tuple[DataFrame, Da
     status = p.groupBy("crawl_id").agg(
         F.min(F.when(done, F.col("page_no"))).alias("complete_at"), F.max("page_no").alias("pages_in_prefix")
     )
+    # Crawls whose first page hasn't arrived have no prefix, but are seen.
+    status = info.select("crawl_id").distinct().join(status, "crawl_id", "left").withColumn("pages_in_prefix", F.coalesce("pages_in_prefix", F.lit(0)))
     complete = status.where(F.col("complete_at").isNotNull())
     upto = prefix.join(complete.select("crawl_id", "complete_at"), "crawl_id").where(F.col("page_no") <= F.col("complete_at"))
     used = pg.usable_pages(upto.drop("complete_at"))
@@ -190,11 +192,11 @@ def _emitted_before(spark: SparkSession, lists_root: str, batch_id: int) -> Data
 
 
 def incomplete_crawls(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Crawls with saved pages whose list has not been emitted yet."""
+    """Crawls of which pages have arrived, but not all up to a stop page, with
+    the number of pages from the first on."""
     status = spark.read.parquet(os.path.join(out_dir, "status"))
-    latest = status.groupBy("crawl_id").agg(F.max(F.struct("batch_id", "pages_in_prefix")).alias("_s"))
-    emitted = spark.read.parquet(os.path.join(out_dir, "lists")).select("crawl_id").distinct()
-    return latest.join(emitted, "crawl_id", "left_anti").select("crawl_id", F.col("_s.pages_in_prefix").alias("pages_in_prefix"))
+    latest = status.groupBy("crawl_id").agg(F.max("complete_at").alias("complete_at"), F.max(F.struct("batch_id", "pages_in_prefix")).alias("_s"))
+    return latest.where("complete_at is null").select("crawl_id", F.col("_s.pages_in_prefix").alias("pages_in_prefix"))
 
 
 def _run_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

@@ -8,6 +8,7 @@ rest arrive and the query resumes from its checkpoint.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -119,3 +120,17 @@ def test_page_ingest_and_crawl_assembly(spark, sf001, run_dir):
     got = lists.select(*batch.columns)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     assert lists.select("crawl_id").distinct().count() >= 1
+
+
+def test_incomplete_crawls_are_reported(spark, run_dir):
+    """Pages made up for the test: crawl 1 ends on an empty first page, 2 lacks its
+    first page, 3 its second, 4 says that it has no more."""
+    page = lambda more, *ids: json.dumps({"data": {"titleSearch": {"edges": [{"node": {"title": {"id": i, "titleText": {"text": i}}}} for i in ids], "pageInfo": {"endCursor": "c", "hasNextPage": more}}}})
+    rows = [(1, 1, page(True)), (2, 2, page(True, "tt1")), (3, 1, page(True, "tt1")), (3, 3, page(False, "tt2")), (4, 1, page(False, "tt1"))]
+    pages = spark.createDataFrame(rows, "crawl_id long, page_no int, payload string").selectExpr("crawl_id", "page_no", "cast(null as string) as request_after", "timestamp_ntz'2026-01-01 00:00:00' as fetched_at", "payload")
+    crawls = spark.createDataFrame([(i, 100) for i in range(1, 5)], "crawl_id long, title_limit int")
+    src, out, cp = (os.path.join(run_dir, "open", x) for x in ("src", "out", "cp"))
+    _append([pages], src)
+    spages.run_ranked_lists(spark, src, out, cp, crawls).awaitTermination()
+    assert {(r.crawl_id, r.pages_in_prefix) for r in spages.incomplete_crawls(spark, out).collect()} == {(2, 0), (3, 1)}
+    assert {r.crawl_id for r in spark.read.parquet(os.path.join(out, "lists")).collect()} == {4}
