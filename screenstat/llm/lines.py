@@ -46,35 +46,35 @@ def remove_repeated_lines(documents: DataFrame, lines: int = 3, window: int = 2,
     )
     # Places (from 1) of each window's smallest fingerprint; a shorter text is one window.
     chosen = F.expr(
-        f"array_distinct(transform(sequence(1, greatest(size(grams) - {window - 1}, 1)), "
-        f"i -> int(i + array_position(slice(grams, i, {window}), array_min(slice(grams, i, {window}))) - 1)))"
+        f"transform(array_distinct(transform(sequence(1, greatest(size(grams) - {window - 1}, 1)), "
+        f"i -> int(i + array_position(slice(grams, i, {window}), array_min(slice(grams, i, {window}))) - 1))), p -> struct(p as place, grams[p - 1] as mark))"
     )
-    marks = hashes.where(F.size("hashes") >= lines).select("doc_id", grams.alias("grams")).select("doc_id", "grams", F.explode(chosen).alias("place"))
-    marks = marks.select("doc_id", "place", F.expr("grams[place - 1]").alias("mark")).where("mark <> 9223372036854775807L")
+    marks = hashes.where(F.size("hashes") >= lines).select("doc_id", grams.alias("grams")).select("doc_id", F.inline(chosen)).where("mark <> 9223372036854775807L")
     first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     matches = marks.join(first, "mark").where("struct(doc_id, place) > first")
     matches = matches.groupBy("doc_id", F.col("first.doc_id").alias("source"), (F.col("place") - F.col("first.place")).alias("shift"))
     matches = matches.agg(F.collect_set("place").alias("places"))
     runs = _extended(matches, hashes).unionAll(_long_repeats(hashes, lines, chars))
-    gone = runs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
-    split = texts.join(gone, "doc_id", "left").select("doc_id", "text", F.split("text", "\n").alias("lines"), F.transform("gone", lambda i: i.cast("int")).alias("gone"))
-    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter("lines", lambda _, i: ~F.array_contains("gone", i + 1)), "\n"))
+    runs = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    split = texts.join(runs, "doc_id", "left").select("doc_id", "text", F.split("text", "\n").alias("lines"), F.expr("array_distinct(flatten(transform(runs, r -> sequence(r.start, r.end))))").alias("gone"))
+    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.expr("array_join(transform(array_except(sequence(1, size(lines)), gone), i -> lines[i - 1]), '\n')"))
     return split.select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"), kept.alias("kept_text"))
 
 
 def _extended(matches: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The places of each match's lines, extended both ways."""
+    """The first and last line of each match's runs, extended both ways."""
     own = matches.join(hashes, "doc_id")
     both = own.join(hashes.select(F.col("doc_id").alias("source"), F.col("hashes").alias("others")), "source")
     low, high = "greatest(1, 1 + shift)", "least(size(hashes), size(others) + shift)"
     # Places at which the two texts differ, and the places just outside the common range.
     breaks = F.expr(f"concat(array({low} - 1), filter(sequence({low}, {high}), i -> hashes[i - 1] <> others[i - shift - 1]), array({high} + 1))")
-    gone = F.expr("array_distinct(flatten(transform(places, p -> sequence(array_max(filter(breaks, b -> b < p)) + 1, array_min(filter(breaks, b -> b > p)) - 1))))")
-    return both.withColumn("breaks", breaks).select("doc_id", gone.alias("gone"))
+    # Fingerprints of one run give the same ends, so the run is there once.
+    runs = F.expr("array_distinct(transform(places, p -> struct(int(array_max(filter(breaks, b -> b < p)) + 1) as start, int(array_min(filter(breaks, b -> b > p)) - 1) as end)))")
+    return both.withColumn("breaks", breaks).select("doc_id", F.inline(runs))
 
 
 def _long_repeats(hashes: DataFrame, lines: int, chars: int) -> DataFrame:
-    """The places of runs of up to ``lines`` lines that occur earlier and have
+    """First and last line of the runs of up to ``lines`` lines that occur earlier and have
     ``chars`` characters or are a whole text."""
     runs = F.expr(
         f"flatten(transform(sequence(1, least({lines}, size(hashes))), n -> transform("
@@ -85,7 +85,7 @@ def _long_repeats(hashes: DataFrame, lines: int, chars: int) -> DataFrame:
     marks = hashes.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(MARK_SLICES)).cast("int").alias("part"), F.inline(runs))
     first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.expr("bit_or(shiftleft(1L, part))").alias("parts")).where("n > 1")
     first = first.select("mark", "first", F.explode(F.expr(f"filter(sequence(0, {MARK_SLICES - 1}), p -> getbit(parts, p) = 1)")).alias("part"))
-    return marks.join(first, ["mark", "part"]).where("struct(doc_id, place) > first").select("doc_id", F.expr("sequence(place, place + length - 1)").alias("gone"))
+    return marks.join(first, ["mark", "part"]).where("struct(doc_id, place) > first").select("doc_id", F.col("place").alias("start"), F.expr("place + length - 1").alias("end"))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,17 +68,32 @@ def host_limits(counted: DataFrame, most_failing: float, far: float) -> DataFram
     """
     broken = F.expr(" or ".join(f"breaks_{name}" for name in RULES))
     hosts = counted.groupBy("host").agg(F.count("*").alias("docs"), F.collect_set(F.when(broken, F.col("part"))).alias("parts"), *(F.count_if(f"breaks_{name}").alias(name) for name in RULES))
-    moments = hosts.agg(*(x for name in RULES for x in (F.sum(name) / F.sum("docs"), F.var_pop(F.col(name) / F.col("docs"))))).first()
+    n = F.col("docs").cast("double")
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("docs"), F.sum(n * n).alias("squares"), *(x for name in RULES for x in (F.sum(name).alias(name), F.sum(F.col(name) * F.col(name) / n).alias(f"{name}_by_host")))).first()
     limits = []
-    for i, name in enumerate(RULES):
-        mean, spread = moments[2 * i] or 0.0, moments[2 * i + 1] or 0.0
-        # Documents' worth of prior evidence: the closer hosts agree, the more.
-        weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread > 0 else 1000.0
+    for name in RULES:
+        mean = (sums[name] or 0) / (sums.docs or 1)
+        weight = prior_weight(sums.hosts, sums.docs or 0.0, sums.squares or 0.0, sums[name] or 0, sums[f"{name}_by_host"] or 0.0)
         share = (F.col(name) + weight * mean) / (F.col("docs") + weight)
         limits.append((1 + (far - 1) * F.greatest(F.lit(0.0), 1 - share / max(most_failing, 1e-9))).alias(f"limit_{name}"))
     return hosts.select("host", F.explode("parts").alias("part"), *limits)
 
 
+def prior_weight(hosts: int, docs: float, squares: float, failed: float, by_host: float, most: float = 1000.0) -> float:
+    """How many documents of an average host each host's own are weighed against.
+
+    The beta prior's weight follows from how much hosts differ beyond what
+    chance gives hosts of their sizes.  ``squares`` sums docs**2 over hosts and
+    ``by_host`` failed**2 / docs.  Where hosts are too small or too few to show
+    a difference, the average host decides.
+    """
+    if hosts < 2 or docs <= hosts or not 0 < failed < docs:
+        return most
+    within = (failed - by_host) / (docs - hosts)
+    between = ((by_host - failed**2 / docs) / (hosts - 1) - within) / ((docs - squares / docs) / (hosts - 1))
+    return min(within / between, most) if between > 0 else most
+
+
 def _count(batches):
     for piece in ta.pieces(batches):
         data, offsets = ta.text_bytes(piece.column("text"))

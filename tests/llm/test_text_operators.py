@@ -106,6 +106,40 @@ def test_junk_goes_on_any_host(spark):
     assert {r.doc_id for r in found.where("not kept").collect()} == {501, 503, *range(1000, 1200)}
 
 
+def test_a_hosts_only_page_is_judged_by_the_average_host(spark):
+    """Texts made up for the test; a tenth of them just breaks the symbol rule."""
+    draw = random.Random(9)
+    prose = lambda marks: " ".join("".join(draw.choices("abcdefgh", k=5)) + "#" * (i < marks) for i in range(100))
+    texts = [(i, prose(11 if i % 10 == 0 else 0)) for i in range(600)]
+    for hosts in (600, 299, 4):
+        rows = [(i, t, f"host{(i // 10 if hosts == 4 else i) % hosts}") for i, t in texts]
+        found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        assert found.where("kept").count() == 600, hosts
+
+
+def test_prior_weight():
+    draw = random.Random(1)
+    for alpha, beta in ((2.0, 18.0), (0.5, 2.0)):
+        hosts = [(n, sum(draw.random() < p for _ in range(n))) for n, p in ((draw.choice([1, 2, 5, 40]), draw.betavariate(alpha, beta)) for _ in range(20000))]
+        weight = quality.prior_weight(len(hosts), sum(n for n, _ in hosts), sum(n * n for n, _ in hosts), sum(c for _, c in hosts), sum(c * c / n for n, c in hosts))
+        assert weight == pytest.approx(alpha + beta, rel=0.15)
+    assert quality.prior_weight(50, 50, 50, 5, 5) == 1000
+
+
+def test_quality_counts_match_plain_counting(spark, documents, texts):
+    symbols, found = set("#*$%&|<>"), quality.judge_quality(documents).collect()
+    for r in found:
+        text = texts[r.doc_id] or ""
+        words = re.findall(WORD, text)
+        windows = [tuple(words[a : a + 5]) for a in range(len(words) - 4)]
+        counts = {w: windows.count(w) for w in set(windows)} if len(windows) < 500 else {w: 1 for w in windows}
+        again = {b for a, w in enumerate(windows) if counts[w] > 1 for b in range(a, a + 5)}
+        lines = [line for line in text.split("\n") if re.search(WORD, line)]
+        expected = (len(words), sum(map(len, words)), sum(c in symbols for c in text), len(lines) - len(set(lines)), len(again))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected, r.doc_id
+        assert r.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words))
+
+
 def test_benchmark_matches_reordered_passages(spark, documents, texts):
     item = texts[4].split()[:40]
     moved = " ".join(texts[20 + 3].split()[:5] + item[20:] + ["between"] + item[:20])
@@ -187,6 +221,14 @@ def test_long_repeats_of_few_lines_go(spark):
     assert found == {i: (0, t) for i, t in rows} | changed
 
 
+def test_copies_of_a_text_of_many_lines(spark):
+    text = "\n".join(f"line {i * 7919 % 100003}" for i in range(100_000))
+    rows = [(1, text), (2, text), (3, "new\n" + text + "\nend")]
+    found = {r.doc_id: r for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[1].n_removed, found[2].n_removed, found[3].n_removed) == (0, 100_000, 100_000)
+    assert found[1].kept_text == text and found[2].kept_text == "" and found[3].kept_text == "new\nend"
+
+
 def test_snapshots_collapse(spark):
     # Chat turns made up for the test; 2 is an early snapshot of 1, 3 a copy of it.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 1, "assistant", "hello"), (2, 0, "user", "hi"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"), (4, 0, "user", None)]
