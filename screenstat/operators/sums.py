@@ -41,27 +41,28 @@ def vote_level(thresholds=VOTE_THRESHOLDS, votes: str = "numVotes") -> Column:
     return reduce(lambda a, b: a + b, [(F.coalesce(F.col(votes), F.lit(0)) >= t).cast("int") for t in thresholds])
 
 
-def rating_sums(ratings: DataFrame, thresholds=VOTE_THRESHOLDS) -> DataFrame:
+def rating_sums(ratings: DataFrame, thresholds=VOTE_THRESHOLDS, by: tuple[str, ...] = ()) -> DataFrame:
     """Ratings reduced to sums for each title id, vote level and votes bin.
 
     Ratings count with nine decimals.
     """
     r, v = F.expr("try_cast(averageRating as decimal(28,9))"), F.col("numVotes")
-    rows = ratings.select("tconst", vote_level(thresholds).alias("level"), MARKET_VOTES_BINS.label(v).alias("votes_bin"), v.alias("v"), r.alias("r"))
-    return rows.groupBy("tconst", "level", "votes_bin", F.col("r").isNotNull().alias("rated")).agg(
+    rows = ratings.select("tconst", *by, vote_level(thresholds).alias("level"), MARKET_VOTES_BINS.label(v).alias("votes_bin"), v.alias("v"), r.alias("r"))
+    return rows.groupBy("tconst", *by, "level", "votes_bin", F.col("r").isNotNull().alias("rated")).agg(
         F.count("*").alias("n"), F.count("v").alias("n_votes"), F.sum(F.col("v").cast("decimal(20,0)")).alias("votes"),
         F.sum("r").alias("ratings"), F.sum((F.col("r") * F.col("r")).cast("decimal(28,9)")).alias("squares"),
     )
 
 
-def market_sums(basics: DataFrame, ratings: DataFrame, thresholds=VOTE_THRESHOLDS) -> DataFrame:
+def market_sums(basics: DataFrame, ratings: DataFrame, thresholds=VOTE_THRESHOLDS, by: tuple[str, ...] = ()) -> DataFrame:
     """Sums over the catalogue lines left-joined to the ratings by title id.
 
     Equals sums over the joined rows, but neither side's repeats are joined
-    one by one.
+    one by one.  There are sums for each value of the ratings' columns ``by``;
+    lines without a rating have null there.
     """
     lines = basics.groupBy("tconst", "startYear", "runtimeMinutes", "genres").agg(F.count("*").alias("lines"))
-    joined = lines.join(rating_sums(ratings, thresholds), "tconst", "left")
+    joined = lines.join(rating_sums(ratings, thresholds, by), "tconst", "left")
     year, runtime, rated = F.col("startYear"), F.col("runtimeMinutes"), F.coalesce("rated", F.lit(False))
 
     def entry(dim: str, key: Column, counts: Column) -> Column:
@@ -84,11 +85,11 @@ def market_sums(basics: DataFrame, ratings: DataFrame, thresholds=VOTE_THRESHOLD
         "pairs": F.when(paired, n * lines), "x": F.when(paired, n * lines * minutes), "y": F.when(paired, ratings * lines), "xx": F.when(paired, (n * lines).cast("decimal(16,0)") * minutes * minutes),
         "yy": F.when(paired, squares * lines), "xy": F.when(paired, ratings * (lines * minutes).cast("decimal(15,0)")),
     }
-    return _added(cells.select(F.col("cell.dim").alias("dim"), F.col("cell.key").alias("key"), F.coalesce("level", F.lit(0)).alias("level"), *(c.alias(name) for name, c in total.items())))
+    return _added(cells.select(*by, F.col("cell.dim").alias("dim"), F.col("cell.key").alias("key"), F.coalesce("level", F.lit(0)).alias("level"), *(c.alias(name) for name, c in total.items())), by)
 
 
-def _added(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEYS).agg(*(F.coalesce(F.sum(m), F.lit(0)).cast(kind).alias(m) for m, kind in MEASURES.items()))
+def _added(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return rows.groupBy(*by, *KEYS).agg(*(F.coalesce(F.sum(m), F.lit(0)).cast(kind).alias(m) for m, kind in MEASURES.items()))
 
 
 def updated_sums(sums: DataFrame, basics: DataFrame, before: DataFrame, after: DataFrame, thresholds=VOTE_THRESHOLDS) -> DataFrame:
@@ -103,13 +104,13 @@ def updated_sums(sums: DataFrame, basics: DataFrame, before: DataFrame, after: D
     return _added(sums.unionByName(new).unionByName(taken)).where("n > 0")
 
 
-def profile(sums: DataFrame, thresholds=VOTE_THRESHOLDS) -> DataFrame:
+def profile(sums: DataFrame, thresholds=VOTE_THRESHOLDS, by: tuple[str, ...] = ()) -> DataFrame:
     """For each threshold (min_votes) and cell, the counts and means of all
     rows and of those with so many votes, as ``market.market_profile`` has them."""
     steps = F.array(*[F.struct(F.lit(t).cast("bigint").alias("min_votes"), F.lit(i + 1).alias("reached")) for i, t in enumerate(thresholds)])
     cells = sums.select("*", F.inline(steps))
     hc = F.col("level") >= F.col("reached")
-    both = cells.groupBy("min_votes", "dim", "key").agg(*(F.sum(c).alias(f"{m}_{side}") for m in MEASURES for side, c in (("full", F.col(m)), ("hc", F.when(hc, F.col(m))))))
+    both = cells.groupBy("min_votes", *by, "dim", "key").agg(*(F.sum(c).alias(f"{m}_{side}") for m in MEASURES for side, c in (("full", F.col(m)), ("hc", F.when(hc, F.col(m))))))
 
     def of(side: str) -> list[Column]:
         d = lambda m: F.col(f"{m}_{side}").cast("double")
@@ -122,7 +123,7 @@ def profile(sums: DataFrame, thresholds=VOTE_THRESHOLDS) -> DataFrame:
             F.coalesce(F.col(f"pairs_{side}"), F.lit(0)).alias(f"pairs_{side}"), corr.alias(f"corr_{side}"),
         ]
 
-    return both.select("min_votes", "dim", "key", *of("full"), *of("hc"))
+    return both.select("min_votes", *by, "dim", "key", *of("full"), *of("hc"))
 
 
 def summaries(sums: DataFrame) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from screenstat.operators import catalogue as cat
 from screenstat.operators import feed as fd
+from screenstat.operators import monthly as mo
 from screenstat.operators import sums as ms
 from screenstat.plans.feed import base_from
 from screenstat.session import checkpointed, output_root
@@ -76,3 +77,24 @@ def market_vote_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     """The market's stability checks at every vote threshold, from one pass over the dumps."""
     sums = ms.market_sums(cat.clean_basics(read_basics(spark, data_dir)), cat.clean_ratings(read_ratings(spark, data_dir)))
     return ms.threshold_sweep(checkpointed(ms.profile(sums)))
+
+
+def publish_months(spark: SparkSession, root: str, basics: DataFrame, base: DataFrame, feed: DataFrame) -> PublishedTables:
+    """Publish the four market summaries of every month of the feed together.
+
+    A late row can change months that were published before, so each run
+    replaces them all in one commit; earlier commits stay readable.
+    """
+    tables, months = PublishedTables(spark, root), mo.feed_months(feed)
+    values = mo.monthly_values(base, feed, months[0] if months else None)
+    sums = checkpointed(mo.monthly_sums(basics, values if months else values.limit(0), months or [None]))
+    tables.publish({f"monthly_{name}": summary for name, summary in mo.monthly_summaries(sums).items()})
+    return tables
+
+
+def market_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre summary as it stood at the end of each month of the feed."""
+    root = sinks.output_path(output_root(spark, data_dir), "market_by_month")
+    tables = publish_months(spark, root, cat.clean_basics(read_basics(spark, data_dir)), base_from(spark, data_dir), read_feed(spark, data_dir))
+    tables.register("market_by_month")
+    return tables.read("monthly_genre_summary")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenstat.operators import catalogue as cat
+from screenstat.operators import effects
 from screenstat.operators import market as mk
 from screenstat.operators import models
 from screenstat.session import output_root
@@ -229,6 +230,11 @@ def market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_market_analysis(spark, data_dir, output_root(spark, data_dir), force=True)
 
 
+def rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What genre, decade, runtime and votes each add to a title's rating."""
+    return effects.rating_effects(titles_from(spark, data_dir))
+
+
 def title_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Market segments: rated titles clustered by genre mix, runtime, decade
     and rating (k-means), described by size, means and distinctive genres."""
