@@ -242,6 +242,22 @@ def test_licence_families(spark, documents):
     assert {(r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).collect()} == {(100, 1, "mit"), (101, 0, "apache"), (102, 0, "unknown")}
 
 
+def test_wrapped_and_short_licence_notices(spark, documents):
+    # Usual notices, as headers and short names have them, and prose made up for the test.
+    header = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    comment = "/*\n * Licensed under the Apache License, Version 2.0 (the \"License\");\n * you may not use this file except in compliance with the License.\n */\nint main() {}"
+    expected = {"gpl": [header, "\n".join("# " + x for x in header.split("\n")), "GNU GPL v2 or later", "Distributed under the GPL, version 3"], "cc-by": ["CC BY 4.0"], "cc-by-nc": ["Text: CC BY-NC 4.0"], "apache": [comment], "mit": ["x\n\nMIT License\n"]}
+    rows = [(f, t) for f, texts in expected.items() for t in texts]
+    prose = ["Er kam mit dem Zug und ging mit ihr nach Hause.", "The commons are open to all.", "An apache helicopter flew by.", "", None]
+    docs = spark.createDataFrame([*((1000 + i, t) for i, (_, t) in enumerate(rows)), *((2000 + i, t) for i, t in enumerate(prose))], "doc_id long, text string")
+    found = {}
+    for r in licences.find_licences(docs, licences.train(documents.select("doc_id", "text").unionAll(docs.where("doc_id >= 2000")))).collect():
+        found.setdefault(r.doc_id, set()).add(r.family)
+    assert found.keys() == {1000 + i for i in range(len(rows))}
+    assert [found[1000 + i] - {"unknown"} for i in range(len(rows))] == [{f} for f, _ in rows]
+    assert licences.find_licences(docs.limit(0)).count() == 0
+
+
 def test_empty_table(spark, documents):
     none = documents.limit(0)
     for operator in (substrings.remove_repeated_strings, passages.remove_repeated_passages, similarity.similar_documents, quality.judge_quality, lines.remove_repeated_lines):
