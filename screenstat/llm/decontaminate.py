@@ -74,8 +74,12 @@ class _Items:
         self.words = [codes[a:b] for a, b in zip(firsts[:-1], firsts[1:])]
         at = np.flatnonzero(ta.inside_one(firsts, shortest, len(codes)))
         seeds, owners = ta.window_codes(codes, shortest)[at], np.searchsorted(firsts, at, "right") - 1
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owners = seeds[order], owners[order]
+        order = np.lexsort((owners, seeds))
+        seeds, owners = seeds[order], owners[order]
+        # A seed counts once for each item, however often the item repeats it.
+        new = np.ones(len(seeds), bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (owners[1:] != owners[:-1])
+        self.seeds, self.owners = seeds[new], owners[new]
 
 
 def _matches(batches, items: _Items, percent: int):
@@ -90,7 +94,7 @@ def _matches(batches, items: _Items, percent: int):
         high = np.searchsorted(items.seeds, windows[hits], "right")
         docs, pairs = np.searchsorted(firsts, at[hits], "right") - 1, {}
         for place, doc, a, b in zip(at[hits].tolist(), docs.tolist(), low[hits].tolist(), high.tolist()):
-            for owner in set(items.owners[a:b].tolist()):
+            for owner in items.owners[a:b].tolist():
                 pairs.setdefault((doc, owner), []).append(place)
         rows, ids = [], piece.column("doc_id").to_pylist()
         for (doc, owner), places in pairs.items():
@@ -107,41 +111,64 @@ def _matches(batches, items: _Items, percent: int):
 def greedy_tiles(item: np.ndarray, text: np.ndarray, places: list[int], shortest: int) -> list[tuple[int, int, int]]:
     """Common runs (start in the item, start in the text, length), longest
     first, none sharing a word with another.  ``places`` are the starts of the
-    text's windows of ``shortest`` words that the item has too."""
-    seeds: dict[int, list[int]] = {}
-    for i, code in enumerate(ta.window_codes(item, shortest).tolist()):
-        seeds.setdefault(code, []).append(i)
-    windows = {j: int(ta.window_codes(text[j : j + shortest], shortest)[0]) for j in places}
-    item_free, text_free, tiles = np.ones(len(item), bool), np.ones(len(text), bool), []
-    runs = _runs(item, text, [(i, j) for j in places for i in seeds.get(windows[j], ())])
-    while runs:
-        size, i, j = max(runs, key=lambda run: (run[0], -run[1], -run[2]))
-        tiles.append((i, j, size))
-        item_free[i : i + size] = text_free[j : j + size] = False
-        runs = [part for run in runs for part in _free_parts(run, item_free, text_free, shortest)]
+    text's windows of ``shortest`` words that the item has too.
+
+    Each pass finds the greatest length at which free runs agree by
+    fingerprints of all windows, so memory grows with the words and not with
+    the pairs of equal windows, however often a word repeats.
+    """
+    # Common runs lie within those windows, so only their words are compared.
+    at = np.flatnonzero(ta.covered(np.array(places, np.int64), shortest, len(text)))
+    words, tiles = text[at], []
+    item_free, text_free, whole = np.ones(len(item), bool), np.ones(len(words), bool), np.diff(at, prepend=-2) == 1
+    limit = min(len(item), len(words))
+    while (size := _greatest(item, words, item_free, text_free, whole, shortest, limit)) >= shortest:
+        (ours, codes), (theirs, found) = _free_windows(item, item_free, None, size), _free_windows(words, text_free, whole, size)
+        order = np.argsort(found, kind="stable")
+        theirs, found = theirs[order], found[order]
+        low, high = np.searchsorted(found, codes), np.searchsorted(found, codes, "right")
+        tried: dict[int, int] = {}  # text windows that were used up, for each fingerprint
+        end = 0
+        for i, a, b in zip(ours[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist()):
+            if i < end:
+                continue
+            k = tried.get(a, a)
+            while k < b and not text_free[theirs[k] : theirs[k] + size].all():
+                k += 1
+            tried[a] = k
+            if k < b:
+                j, end = int(theirs[k]), i + size
+                item_free[i:end] = text_free[j : j + size] = False
+                tiles.append((i, int(at[j]), size))
+        limit = size - 1
     return tiles
 
 
-def _runs(item: np.ndarray, text: np.ndarray, seeds: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """Seeds extended to the longest common runs (length, start in item, start in text)."""
-    runs, end = [], {}
-    for i, j in sorted(seeds, key=lambda seed: (seed[1] - seed[0], seed[0])):
-        if end.get(j - i, -1) > i:
-            continue  # within the run before it on the same diagonal
-        n = min(len(item) - i, len(text) - j)
-        same = item[i : i + n] == text[j : j + n]
-        size = n if same.all() else int(np.argmin(same))
-        end[j - i] = i + size
-        runs.append((size, i, j))
-    return runs
-
-
-def _free_parts(run: tuple[int, int, int], item_free: np.ndarray, text_free: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
-    """What is left of a run after its used words are taken out."""
-    size, i, j = run
-    free = np.concatenate([[False], item_free[i : i + size] & text_free[j : j + size], [False]])
-    edges = np.flatnonzero(free[1:] != free[:-1]).reshape(-1, 2)
-    return [(b - a, i + a, j + a) for a, b in edges.tolist() if b - a >= shortest]
+def _free_windows(words: np.ndarray, free: np.ndarray, whole: np.ndarray | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and fingerprints of the runs of ``size`` words that are free and,
+    with ``whole``, follow each other in the text."""
+    used = np.concatenate([[0], np.cumsum(~free)])
+    fit = used[size:] == used[:-size]
+    if whole is not None:
+        gaps = np.concatenate([[0], np.cumsum(~whole)])
+        fit &= gaps[size:] == gaps[1 : len(gaps) - size + 1]
+    starts = np.flatnonzero(fit)
+    return starts, ta.window_codes(words, size)[starts]
+
+
+def _greatest(item: np.ndarray, text: np.ndarray, item_free: np.ndarray, text_free: np.ndarray, whole: np.ndarray, shortest: int, limit: int) -> int:
+    """The greatest length up to ``limit`` of a free run that both have; less
+    than ``shortest`` if there is none.  Where a length has one, so has every
+    smaller length."""
+    low, high = shortest - 1, limit
+    while low < high:
+        size = (low + high + 1) // 2
+        ours, theirs = _free_windows(item, item_free, None, size)[1], _free_windows(text, text_free, whole, size)[1]
+        if len(ours) and len(theirs) and np.isin(ours, theirs).any():
+            low = size
+        else:
+            high = size - 1
+    return low
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

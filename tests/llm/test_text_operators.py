@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,38 @@ def test_benchmark_matches_reordered_passages(spark, documents, texts):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_tiles_match_plain_greedy_tiling():
+    """Made-up texts of few words, so that runs repeat, overlap and tie."""
+    draw = random.Random(11)
+    for _ in range(300):
+        item, text = ([draw.randrange(draw.choice([2, 3, 9])) for _ in range(draw.randrange(1, n))] for n in (40, 80))
+        expected, used, seen = [], set(), set()
+        while True:
+            runs = []
+            for i in range(len(item)):
+                for j in range(len(text)):
+                    n = 0
+                    while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and i + n not in used and j + n not in seen:
+                        n += 1
+                    runs.append((-n, i, j))
+            n, i, j = min(runs)
+            if -n < 5:
+                break
+            expected.append((i, j, -n))
+            used |= set(range(i, i - n))
+            seen |= set(range(j, j - n))
+        windows = {tuple(item[i : i + 5]) for i in range(len(item) - 4)}
+        places = [j for j in range(len(text) - 4) if tuple(text[j : j + 5]) in windows]
+        codes = np.random.default_rng(1).integers(1, 2**63, 10, dtype=np.uint64)
+        assert decontaminate.greedy_tiles(codes[item], codes[text], places, 5) == expected
+
+
+def test_an_item_of_one_repeated_word(spark):
+    docs = spark.createDataFrame([(1, "la " * 50_000), (2, "la la " * 3), (3, "other words")], "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame([(1, "la " * 5000), (2, "la " * 7)], "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 5000, 5000, 1), (1, 2, 7, 7, 1), (2, 2, 7, 6, 1)]
+
+
 def test_token_round_trip(spark, documents, texts, scratch):
     from tokenizers import Tokenizer
 
