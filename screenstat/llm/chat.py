@@ -8,7 +8,7 @@ rendered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -24,13 +24,14 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     """
     turn = F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     whole = conversations.where("conv_id is not null").groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.array_sort(F.collect_set(turn)).alias("turns"))
-    start = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.lit(1).cast("long").alias("b")))
+    turns = whole.select("conv_id", F.size("turns").alias("n"), F.posexplode("turns").alias("place", "t"))
     # Two 64-bit hashes for each prefix, each made from the one before it.
-    step = lambda done, t: F.concat(done, F.array(F.struct(F.xxhash64(F.element_at(done, -1)["a"], t["role"], t["text"]).alias("a"), F.xxhash64(t["text"], t["role"], F.element_at(done, -1)["b"]).alias("b"))))
-    hashed = whole.withColumn("prefixes", F.aggregate("turns", start, step))
-    ends = hashed.select("conv_id", F.element_at("prefixes", -1).alias("hash"))
+    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    rolling = lambda *parts: F.bit_xor(F.xxhash64(*parts)).over(so_far)
+    hashed = turns.select("conv_id", (F.col("place") == F.col("n") - 1).alias("last"), F.struct("place", rolling("place", "t.role", "t.text").alias("a"), rolling("t.text", "t.role", "place").alias("b")).alias("hash"))
+    ends = hashed.where("last")
     longest = ends.groupBy("hash").agg(F.min("conv_id").alias("conv_id"))
-    inner = hashed.select(F.explode(F.expr("slice(prefixes, 2, size(prefixes) - 2)")).alias("hash")).distinct()
+    inner = hashed.where("not last").select("hash").distinct()
     kept = longest.join(inner, "hash", "left_anti").select("conv_id")
     return whole.join(kept, "conv_id").select("conv_id", F.size("turns").cast("long").alias("n_turns"), "turns")
 

@@ -269,6 +269,17 @@ def test_snapshots_collapse(spark):
     assert {r.conv_id: r.text for r in found} == {1: "user: hi\nassistant: hello\n", 4: "user: \n"}
 
 
+def test_maximal_conversations_match_plain_search(spark):
+    """Chat turns made up for the test: few texts, so that many are prefixes, and one very long chat with a snapshot."""
+    draw = random.Random(2)
+    chats = {i: [draw.choice(["a", "b"]) for _ in range(draw.randrange(1, 7))] for i in range(80)}
+    chats |= {900: [str(i) for i in range(20_000)], 901: [str(i) for i in range(19_999)]}
+    rows = [(i, n, "user", t) for i, texts in chats.items() for n, t in enumerate(texts)]
+    found = {r.conv_id for r in chat.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).select("conv_id").collect()}
+    inner = lambda i, t: any(o[: len(t)] == t and (len(o) > len(t) or k < i) for k, o in chats.items() if k != i)
+    assert found == {i for i, t in chats.items() if not inner(i, t)}
+
+
 def test_licence_families(spark, documents):
     notices = [(100, "intro\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, "No license needed to drive here."), (103, None)]
     docs = documents.select("doc_id", "text").unionAll(spark.createDataFrame(notices, "doc_id long, text string"))
