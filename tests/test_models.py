@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from screenstat.operators import models
@@ -38,3 +39,10 @@ def test_clusters_cover_rated_titles(spark, sf001):
     summary = models.describe_segments(assigned).collect()
     assert sum(r.titles for r in summary) == rated
     assert all(r.top_genres is None or len(r.top_genres) <= 3 for r in summary)
+
+
+def test_classifier_scores_after_an_observed_write(spark, sf0001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"rows": 3}
+    assert pt.core_winner_classifier(spark, sf0001).where("core_winner_prob is null").count() == 0
