@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from screenstat.operators import pages as pg
@@ -116,3 +117,16 @@ def test_numbering_titles_starts_no_job(spark, saved):
     pg.pages_to_ranked_list(pg.extract_page_items(parsed), pg.usable_pages(pg.page_info(parsed)), pp.read_crawls(spark, saved))
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("numbering")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_parsed_rows_leave_a_task_in_small_batches():
+    # Made-up responses of 40 titles each.
+    edges = [{"node": {"id": f"tt{i}"}} for i in range(40)]
+    payload = json.dumps({"data": {"titles": {"edges": edges}}})
+    n = 300
+    pages = pa.RecordBatch.from_pydict({
+        "crawl_id": [1] * n, "page_no": list(range(n)), "request_after": [None] * n, "fetched_at": [None] * n, "payload": [payload] * n,
+    })
+    sizes = [batch.num_rows for batch in pg._reader(with_paths=True)([pages])]
+    assert sum(sizes) == n * 41
+    assert max(sizes) < pg.ROWS_AT_ONCE + 41
