@@ -17,6 +17,8 @@ from screenstat.functions.time import utc_month
 from screenstat.operators import sums as ms
 from screenstat.operators.feed import usable
 
+# Feed rows for each part in which titles are put in order of months.
+ROWS_IN_PART = 500_000
 NAMES = ("genre_summary", "decade_summary", "runtime_bin_summary", "votes_bin_summary")
 
 
@@ -31,13 +33,15 @@ def monthly_values(base: DataFrame, feed: DataFrame, first) -> DataFrame:
     month the next ones do (``until``, null for the last).
 
     Within a month the latest observation counts.  Values of ``base`` hold
-    from the month ``first``, unless that has an observation.
+    from the month ``first``, unless that has an observation.  The number of
+    parts grows with the feed, so that a task's share of it doesn't.
     """
     seen = F.struct("observed_at", "received_at", "numVotes", "averageRating")
     none = F.struct(F.lit(None).cast("timestamp_ntz").alias("observed_at"), F.lit(None).cast("timestamp_ntz").alias("received_at"), "numVotes", "averageRating")
     rows = usable(feed).where("observed_at is not null").select("tconst", utc_month("observed_at").alias("month"), seen.alias("seen"))
     rows = rows.unionByName(base.select("tconst", F.lit(first).cast("date").alias("month"), none.alias("seen")))
-    last = rows.groupBy("tconst", "month").agg(F.max("seen").alias("seen"))
+    parts = max(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), feed.count() // ROWS_IN_PART)
+    last = rows.groupBy("tconst", "month").agg(F.max("seen").alias("seen")).repartition(parts, "tconst")
     until = F.lead("month").over(Window.partitionBy("tconst").orderBy("month"))
     return last.select("tconst", F.col("seen.averageRating").alias("averageRating"), F.col("seen.numVotes").alias("numVotes"), "month", until.alias("until"))
 
@@ -45,7 +49,7 @@ def monthly_values(base: DataFrame, feed: DataFrame, first) -> DataFrame:
 def monthly_sums(basics: DataFrame, values: DataFrame, months: list) -> DataFrame:
     """``sums.market_sums`` as of the end of each of ``months``."""
     change = F.filter(F.array(F.struct("month", F.lit(1).alias("sign")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("sign"))), lambda c: c["month"].isNotNull())
-    changes = ms.market_sums(basics, values.select("tconst", "averageRating", "numVotes", F.inline(change)), by=("month", "sign")).where("month is not null")
+    changes = ms.market_sums(basics, values.select("tconst", "averageRating", "numVotes", F.inline(change)), by=("month", "sign"), single=True).where("month is not null")
     # Every change counts in its month and all later ones.
     later = F.filter(F.array(*[F.lit(m) for m in months]), lambda m: m >= F.col("month"))
     signed = [(F.col(m) * F.col("sign")).cast(kind).alias(m) for m, kind in ms.MEASURES.items()]

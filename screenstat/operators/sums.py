@@ -41,28 +41,33 @@ def vote_level(thresholds=VOTE_THRESHOLDS, votes: str = "numVotes") -> Column:
     return reduce(lambda a, b: a + b, [(F.coalesce(F.col(votes), F.lit(0)) >= t).cast("int") for t in thresholds])
 
 
-def rating_sums(ratings: DataFrame, thresholds=VOTE_THRESHOLDS, by: tuple[str, ...] = ()) -> DataFrame:
+def rating_sums(ratings: DataFrame, thresholds=VOTE_THRESHOLDS, by: tuple[str, ...] = (), single: bool = False) -> DataFrame:
     """Ratings reduced to sums for each title id, vote level and votes bin.
 
-    Ratings count with nine decimals.
+    Ratings count with nine decimals.  ``single`` says that no title id repeats
+    within the values of ``by``: each row is then its own sum, and no task has to
+    hold its titles in order to group them.
     """
     r, v = F.expr("try_cast(averageRating as decimal(28,9))"), F.col("numVotes")
     rows = ratings.select("tconst", *by, vote_level(thresholds).alias("level"), MARKET_VOTES_BINS.label(v).alias("votes_bin"), v.alias("v"), r.alias("r"))
-    return rows.groupBy("tconst", *by, "level", "votes_bin", F.col("r").isNotNull().alias("rated")).agg(
-        F.count("*").alias("n"), F.count("v").alias("n_votes"), F.sum(F.col("v").cast("decimal(20,0)")).alias("votes"),
-        F.sum("r").alias("ratings"), F.sum((F.col("r") * F.col("r")).cast("decimal(28,9)")).alias("squares"),
+    rated, votes, squares = F.col("r").isNotNull().alias("rated"), F.col("v").cast("decimal(20,0)"), (F.col("r") * F.col("r")).cast("decimal(28,9)")
+    if single:
+        counts = F.lit(1).cast("bigint").alias("n"), F.col("v").isNotNull().cast("bigint").alias("n_votes")
+        return rows.select("tconst", *by, "level", "votes_bin", rated, *counts, votes.alias("votes"), F.col("r").alias("ratings"), squares.alias("squares"))
+    return rows.groupBy("tconst", *by, "level", "votes_bin", rated).agg(
+        F.count("*").alias("n"), F.count("v").alias("n_votes"), F.sum(votes).alias("votes"), F.sum("r").alias("ratings"), F.sum(squares).alias("squares"),
     )
 
 
-def market_sums(basics: DataFrame, ratings: DataFrame, thresholds=VOTE_THRESHOLDS, by: tuple[str, ...] = ()) -> DataFrame:
+def market_sums(basics: DataFrame, ratings: DataFrame, thresholds=VOTE_THRESHOLDS, by: tuple[str, ...] = (), single: bool = False) -> DataFrame:
     """Sums over the catalogue lines left-joined to the ratings by title id.
 
     Equals sums over the joined rows, but neither side's repeats are joined
     one by one.  There are sums for each value of the ratings' columns ``by``;
-    lines without a rating have null there.
+    lines without a rating have null there.  ``single`` as in ``rating_sums``.
     """
     lines = basics.groupBy("tconst", "startYear", "runtimeMinutes", "genres").agg(F.count("*").alias("lines"))
-    joined = lines.join(rating_sums(ratings, thresholds, by), "tconst", "left")
+    joined = lines.join(rating_sums(ratings, thresholds, by, single), "tconst", "left")
     year, runtime, rated = F.col("startYear"), F.col("runtimeMinutes"), F.coalesce("rated", F.lit(False))
 
     def entry(dim: str, key: Column, counts: Column) -> Column:
