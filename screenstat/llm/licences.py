@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenstat.session import checkpointed
+
 UNKNOWN = "unknown"
 # The usual short notices of each licence family.
 NOTICES = {
@@ -157,12 +159,15 @@ class LicenceModel:
 
 
 def train(documents: DataFrame, ordinary: int = 4000, false_alarms: float = 0.001) -> LicenceModel:
-    """Train on excerpts of the notices and on ordinary paragraphs of the
+    """Train on excerpts of the notices and on the ordinary paragraphs of the
     corpus, of which half have a word put in that notices use as well.
 
-    ``ordinary`` paragraphs without a notice word are taken.  Half of them are
-    kept from the training: the least probability is such that at most
-    ``false_alarms`` of these would get a family.
+    Every paragraph without a licence word is ordinary.  Half of them are kept
+    from the training: the least probability is such that at most
+    ``false_alarms`` of these would get a family.  Paragraphs with the same
+    features are one row with their number, so a large corpus leaves few rows.
+    In training they weigh at most as much as ``ordinary / 2`` excerpts
+    together, or the notices would not count beside a large corpus.
     """
     spark = documents.sparkSession
     notices = notice_table(spark)
@@ -174,22 +179,23 @@ def train(documents: DataFrame, ordinary: int = 4000, false_alarms: float = 0.00
     excerpt = F.array_join(F.slice(words, F.col("cut.front") + 1, F.greatest(F.size(words) - F.col("cut.front") - F.col("cut.back"), F.lit(2))), " ")
     good = with_ngrams(notices.withColumn("cut", cut), excerpt).select(F.array_position(known, F.col("family")).cast("double").alias("label"), "grams").where("size(grams) > 0")
     # Ordinary prose may hold such a word too, but not a notice's phrases.
-    lines = documents.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line")).where(~F.col("line").rlike(_ANY_WORD)).limit(ordinary)
+    lines = documents.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line")).where(~F.col("line").rlike(_ANY_WORD))
     dealt = F.pmod(F.xxhash64("line"), F.lit(4 * len(PROSE_WORDS)))
     word = F.element_at(F.array(*map(F.lit, PROSE_WORDS)), F.floor(dealt / 4).cast("int") + 1)
     half = F.floor(F.length("line") / 2).cast("int")
-    mixed = F.when(dealt % 2 == 0, F.col("line")).otherwise(F.concat_ws(" ", F.substring("line", F.lit(1), half), word, F.substring("line", half + 1, F.length("line"))))
-    plain = with_ngrams(lines.withColumn("held", dealt % 4 >= 2), mixed).select(F.lit(0.0).alias("label"), "grams", "held")
+    # Without a word put in, a line has no n-grams to look for.
+    mixed = F.when(dealt % 2 == 0, F.lit("")).otherwise(F.concat_ws(" ", F.substring("line", F.lit(1), half), word, F.substring("line", half + 1, F.length("line"))))
     vocabulary = sorted(row[0] for row in notices.select(F.explode("grams")).distinct().collect())
     features = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
     features.setBinary(True)
-    rows = features.transform(good.withColumn("held", F.lit(False)).unionAll(plain)).coalesce(1).cache()
-    try:
-        classifier = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40, probabilityCol="odds", rawPredictionCol="raw", predictionCol="guess").fit(rows.where("not held"))
-        model = LicenceModel(features, classifier, families, 0.0)
-        least = model.scored(rows.where("held").drop("features")).agg(F.percentile("probability", 1 - false_alarms)).first()[0]
-    finally:
-        rows.unpersist()
+    plain = features.transform(with_ngrams(lines.withColumn("held", dealt % 4 >= 2), mixed).select("grams", "held"))
+    counted = checkpointed(plain.groupBy("held", "features").agg(F.count("*").alias("n"), F.min("grams").alias("grams")))
+    trained_on = counted.where("not held").agg(F.sum("n")).first()[0] or 0
+    weight = F.col("n") * min(1.0, ordinary / 2 / max(trained_on, 1))
+    rows = features.transform(good).withColumn("weight", F.lit(1.0)).unionByName(counted.where("not held").select(F.lit(0.0).alias("label"), "grams", "features", weight.alias("weight")))
+    classifier = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40, weightCol="weight", probabilityCol="odds", rawPredictionCol="raw", predictionCol="guess").fit(checkpointed(rows.coalesce(1)))
+    model = LicenceModel(features, classifier, families, 0.0)
+    least = model.scored(counted.where("held").drop("features")).agg(F.percentile("probability", 1 - false_alarms, F.col("n"))).first()[0]
     model.least = max(0.5, least or 0.0)
     return model
 

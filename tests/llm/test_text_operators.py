@@ -302,6 +302,15 @@ def test_wrapped_and_short_licence_notices(spark, documents):
     assert licences.find_licences(docs.limit(0)).count() == 0
 
 
+def test_licence_model_learns_from_every_ordinary_paragraph(spark):
+    # Prose made up for the test: which paragraphs come first must not matter.
+    rows = [(i, f"the story of number {i} goes on\nand ends here {i}") for i in range(200)]
+    models = [licences.train(spark.createDataFrame(r, "doc_id long, text string"), ordinary=20) for r in (rows, rows[::-1])]
+    weights = [m.classifier.coefficientMatrix.toArray() for m in models]
+    assert abs(weights[0] - weights[1]).max() < 1e-3
+    assert models[0].least == pytest.approx(models[1].least, abs=1e-3)
+
+
 def test_empty_table(spark, documents):
     none = documents.limit(0)
     for operator in (substrings.remove_repeated_strings, passages.remove_repeated_passages, similarity.similar_documents, quality.judge_quality, lines.remove_repeated_lines):
