@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,6 +54,18 @@ def test_repeated_strings(documents, texts):
     assert sum(x[1] for x in expected.values()) > 1000
 
 
+def test_sorting_suffixes_takes_little_memory():
+    data = np.random.default_rng(3).integers(0, 256, 4_000_000, np.uint8)
+    data[3_000_000:3_000_500] = data[1_000_000:1_000_500]
+    starts = np.arange(0, len(data) - 400, 50)
+    tracemalloc.start()
+    found = substrings.repeated_suffixes(data, starts, 400)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sorted(found) == [1_000_000, 1_000_050, 1_000_100, 3_000_000, 3_000_050, 3_000_100]
+    assert most < 20 * len(data)
+
+
 @pytest.mark.parametrize("length", [13, 50])
 def test_repeated_passages(documents, texts, length):
     words = {i: re.findall(WORD, t or "") for i, t in sorted(texts.items())}
